@@ -215,3 +215,15 @@ def prepare_texts(df: DataFrame, key: str, text_col: str, lexicons: Lexicons, ve
     cleaned = df.select(key, tx.prepare_text(F.col(text_col)).alias("text"))
     annotated = annotate(cleaned, lexicons, key=key)
     return vectorizer.transform(annotated)
+
+
+def project_bundle(project: ComplaintProject):
+    """The saved bundle of preparation, classifiers and topic model, fitted once."""
+    from narrata.operators.bundle import Bundle
+
+    def build(path: str) -> None:
+        models = {name: project.classifier(name) for name in clf.MODEL_NAMES}
+        models["topic_model"] = project.lda_model()
+        Bundle(project.lexicons, project.vectorizer, models).save(path)
+
+    return project.ws.artefact("models/bundle", build, lambda path: Bundle.load(project.spark, path))

@@ -75,11 +75,12 @@ def source_field(name: str) -> Column:
     return F.col("_source").getField(name)
 
 
-def flatten_records(records: DataFrame) -> DataFrame:
+def flatten_records(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Lift the 18 ``_source`` fields beside the envelope, in ``FLAT_COLUMNS`` order.
 
     A null ``_source`` gives nulls in every lifted column. Values are copied
-    unchanged: nothing is trimmed, re-cased or parsed.
+    unchanged: nothing is trimmed, re-cased or parsed. ``extra`` columns of
+    ``records`` follow the flat ones.
     """
     cols = []
     for c in FLAT_COLUMNS:
@@ -87,7 +88,7 @@ def flatten_records(records: DataFrame) -> DataFrame:
             cols.append(source_field(c).alias(c))
         else:
             cols.append(F.col(c))
-    return records.select(*cols)
+    return records.select(*cols, *(extra or []))
 
 
 def write_flat_table(flat: DataFrame, path: str) -> None:

@@ -147,11 +147,14 @@ class Workspace:
             rename(self.spark, staged, target)
         return target
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def table(self, name: str, build: Callable[[], DataFrame], partition_by: list[str] | None = None) -> DataFrame:
         """Read table ``name``, building and writing it once if absent."""
         if not self.has(name):
             staged = self.staging(name)
-            build().write.mode("errorifexists").parquet(staged)
+            writer = build().write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(staged)
             self.publish(staged, name)
         return self.spark.read.parquet(self.path(name))
 

@@ -112,14 +112,18 @@ def annotate(
     split = docs.select(key, *keep, split_tokens(F.col(text_col)).alias("_tokens"))
     counted = split.select(key, *keep, F.size("_tokens").alias("n_tokens"), "_tokens")
     tokens = counted.select(key, *keep, "n_tokens", F.posexplode_outer("_tokens").alias("pos", "token"))
-    kept = tokens.join(stops, F.lower(tokens["token"]) == stops["stop_word"], "left_anti")
-    lemmatised = kept.join(lemmas, kept["token"] == lemmas["form"], "left").select(
-        key, *keep, "n_tokens", "pos", F.coalesce("lemma", "token").alias("lemma")
+    # Stop words are flagged by a left join, not removed by an anti join, so a
+    # document made only of stop words keeps its row (with empty arrays).
+    flagged = tokens.join(stops, F.lower(tokens["token"]) == stops["stop_word"], "left").select(
+        key, *keep, "n_tokens", "pos", "token", F.col("stop_word").isNotNull().alias("is_stop")
+    )
+    lemmatised = flagged.join(lemmas, flagged["token"] == lemmas["form"], "left").select(
+        key, *keep, "n_tokens", "pos", "is_stop", F.coalesce("lemma", "token").alias("lemma")
     )
     tagged = lemmatised.join(tags, lemmatised["lemma"] == tags["word"], "left").select(
-        key, *keep, "n_tokens", "pos", "lemma", F.coalesce("tag", F.lit(DEFAULT_TAG)).alias("tag")
+        key, *keep, "n_tokens", "pos", "is_stop", "lemma", F.coalesce("tag", F.lit(DEFAULT_TAG)).alias("tag")
     )
-    item = F.when(F.col("pos").isNotNull(), F.struct("pos", "lemma", "tag"))
+    item = F.when(F.col("pos").isNotNull() & ~F.col("is_stop"), F.struct("pos", "lemma", "tag"))
     grouped = tagged.groupBy(key).agg(
         *[F.first(c).alias(c) for c in keep],
         F.first("n_tokens").alias("n_tokens"),

@@ -106,6 +106,24 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def code_signature() -> str:
+    """Digest of this library's source, so artefacts of older code are never reused."""
+    global _CODE_SIGNATURE
+    if _CODE_SIGNATURE is None:
+        import pathlib
+
+        h = hashlib.sha256()
+        pkg = pathlib.Path(__file__).resolve().parent
+        for f in sorted(pkg.rglob("*.py")):
+            h.update(str(f.relative_to(pkg)).encode("utf-8"))
+            h.update(f.read_bytes())
+        _CODE_SIGNATURE = h.hexdigest()
+    return _CODE_SIGNATURE
+
+
+_CODE_SIGNATURE: str | None = None
+
+
 class Workspace:
     """A folder of artefacts derived from one set of inputs and parameters."""
 
@@ -127,6 +145,7 @@ class Workspace:
         for p in sorted(inputs):
             h.update(path_signature(spark, p).encode("utf-8"))
         h.update(json.dumps(params or {}, sort_keys=True, default=str).encode("utf-8"))
+        h.update(code_signature().encode("utf-8"))
         return cls(spark, f"{base}/{h.hexdigest()[:24]}")
 
     def path(self, name: str) -> str:

@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 
 # ASCII white space: space, tab, LF, VT, FF, CR.
 ASCII_SPACE = r"[ \t\n\x0B\f\r]"
-# A '[...]' span with no line terminator inside, matched shortest first.
-BRACKETED = r"\[[^\n\r\u0085\u2028\u2029]*?\]"
+# A '[...]' span with no line terminator inside, matched shortest first:
+# the first ']' after the '[' closes it.
+BRACKETED = r"\[[^\]\n\r\u0085\u2028\u2029]*+\]"
 # Anything but ASCII letters, digits, '_' and ASCII white space.
 ASCII_PUNCT = r"[^A-Za-z0-9_ \t\n\x0B\f\r]"
-# A maximal run of ASCII word characters that holds a digit.
-ASCII_DIGIT_WORD = r"[A-Za-z0-9_]*[0-9][A-Za-z0-9_]*"
+# A maximal run of ASCII word characters that holds a digit. The match can
+# only start where a run starts and never backtracks, so it is linear in the
+# text length even for very long runs.
+ASCII_DIGIT_WORD = r"(?<![A-Za-z0-9_])[A-Za-z_]*+[0-9][A-Za-z0-9_]*+"
 # Anything but Unicode word characters and Unicode white space.
 UNICODE_PUNCT = r"(?U)[^\w\s]"
 # A maximal run of Unicode word characters that holds a decimal digit.
-UNICODE_DIGIT_WORD = r"(?U)\w*\d\w*"
+UNICODE_DIGIT_WORD = r"(?U)(?<!\w)[\w&&[^\d]]*+\d\w*+"
 # The redaction mask; consecutive masks form one run.
 MASK = "(?:xxxx)+"
 
@@ -62,7 +65,10 @@ def strip_masks(c: Column, replacement: str = "", unicode: bool = False) -> Colu
     """
     space = r"\s" if unicode else ASCII_SPACE
     prefix = "(?U)" if unicode else ""
-    return F.regexp_replace(c, F.lit(f"{prefix}{space}*{MASK}{space}*"), F.lit(replacement))
+    # Starts where a white-space run starts or where the last match ended,
+    # and never backtracks over white space.
+    pattern = f"{prefix}(?:(?<!{space})|\\G){space}*+{MASK}{space}*+"
+    return F.regexp_replace(c, F.lit(pattern), F.lit(replacement))
 
 
 def clean_text(c: Column, unicode: bool = False) -> Column:

@@ -52,6 +52,18 @@ class Lexicons:
         )
         return cls(stops, lemmas, tags)
 
+    def join_sides(self, max_rows: int = DEFAULT_BROADCAST_ROWS) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The three lexicons, each hinted for broadcast only if within ``max_rows``.
+
+        Sizes are measured once per lexicon set, so a stream that annotates
+        every micro-batch does not recount them.
+        """
+        cached = getattr(self, "_sides", None)
+        if cached is None or cached[0] != max_rows:
+            sides = tuple(broadcast_if_small(d, max_rows) for d in (self.stop_words, self.lemmas, self.tags))
+            self._sides = (max_rows, sides)
+        return self._sides[1]
+
     def save(self, path: str) -> None:
         self.stop_words.write.mode("errorifexists").parquet(f"{path}/stop_words")
         self.lemmas.write.mode("errorifexists").parquet(f"{path}/lemmas")
@@ -103,9 +115,7 @@ def annotate(
     Documents with no token keep their row, with empty arrays.
     """
     keep = keep or []
-    stops = broadcast_if_small(lexicons.stop_words, max_broadcast_rows)
-    lemmas = broadcast_if_small(lexicons.lemmas, max_broadcast_rows)
-    tags = broadcast_if_small(lexicons.tags, max_broadcast_rows)
+    stops, lemmas, tags = lexicons.join_sides(max_broadcast_rows)
 
     # The token count is taken before exploding, so it is computed once per
     # document rather than once per token.

@@ -42,17 +42,30 @@ def field_profile(flat: DataFrame) -> DataFrame:
     all of them; ``_score`` is profiled as numbers.
     """
     string_cols = [c for c in FLAT_COLUMNS if c != "_score"]
+    # Values travel as 256-bit digests, so long narratives are not shuffled
+    # to count their distinct values.
     long = flat.select(
         F.inline(
-            F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("value")) for c in string_cols])
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("field"),
+                        F.sha2(F.col(c), 256).alias("digest"),
+                        (F.col(c) == "").alias("empty"),
+                    )
+                    for c in string_cols
+                ]
+            )
         )
     )
-    per_value = long.groupBy("field", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = long.groupBy("field", "digest").agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.col("empty").cast("int")).alias("empty")
+    )
     strings = per_value.groupBy("field").agg(
         F.sum("n").alias("rows"),
-        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
-        F.sum(F.when(F.col("value") == "", F.col("n")).otherwise(0)).alias("empties"),
-        F.count("value").alias("distinct_values"),
+        F.sum(F.when(F.col("digest").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
+        F.sum(F.when(F.col("empty") == 1, F.col("n")).otherwise(0)).alias("empties"),
+        F.count("digest").alias("distinct_values"),
     )
     score = flat.agg(
         F.lit("_score").alias("field"),

@@ -11,7 +11,7 @@ from narrata.functions.hashing import key_bucket
 from narrata.operators import profiling as pf
 from narrata.operators.corpus import build_corpus, build_premask_corpus
 from narrata.plans.project import KEY, ComplaintProject
-from narrata.sources.records import FLAT_COLUMNS, source_field
+from narrata.sources.records import source_field
 
 
 def build_complaint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,9 @@ def corpus_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .cast("long")
         .alias("space_only_narratives"),
     )
-    distinct_rows = p.flat_records().select(*FLAT_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = p.ws.table("distinct_records", lambda: pf.distinct_rows(p.flat_records())).agg(
+        F.count(F.lit(1)).alias("distinct_rows")
+    )
     corpus = p.corpus().agg(
         F.count(F.lit(1)).alias("documents"),
         F.sum(F.when(F.col("text") == "", 1).otherwise(0)).cast("long").alias("empty_after_cleaning"),

@@ -84,3 +84,21 @@ def test_mask_count_and_truncation(spark):
     df = spark.createDataFrame([("XXXXXXXX xx/xx/xxxx", "é" * 600)], "t string, long string")
     r = df.select(tx.count_masks(F.col("t")).alias("n"), F.char_length(tx.truncate_chars(F.col("long"))).alias("c")).first()
     assert (r["n"], r["c"]) == (3, 512)
+
+
+def test_patterns_stay_linear_on_long_runs(spark):
+    import time
+
+    # A made-up junk narrative: long runs without spaces, spaces without masks.
+    junk = "a" * 60000 + " " * 30000 + "[" * 2000 + "b1" * 5000 + " xxxx xxxx  xxxxxxxx q"
+    df = spark.createDataFrame([(junk,)], "t string")
+    t = time.time()
+    out = df.select(tx.prepare_text(F.col("t")).alias("m"), tx.prepare_text(F.col("t"), unicode=True).alias("u")).first()
+    assert time.time() - t < 30
+    assert out["m"].endswith("aq") and out["m"] == out["u"]
+
+
+def test_consecutive_masks_with_space_between(spark):
+    df = spark.createDataFrame([("a xxxx xxxx b",), ("xxxx xxxx",), ("pxxxx q",)], "t string")
+    got = [r[0] for r in df.select(tx.strip_masks(F.col("t"), " ")).collect()]
+    assert got == ["a  b", "  ", "p q"]

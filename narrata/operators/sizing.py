@@ -53,3 +53,15 @@ def top_n_per_group(
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def spread_small_input(df: DataFrame, min_partitions: int) -> DataFrame:
+    """Spread ``df`` over ``min_partitions`` tasks if its scan yields fewer.
+
+    Large inputs already split into many more tasks than the cluster has
+    cores and pass through unchanged; a small file of long texts would
+    otherwise leave most cores idle during CPU-bound cleaning.
+    """
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)

@@ -21,7 +21,7 @@ def build_complaint_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strip_redaction_masks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Masks removed two ways: neighbours glued together, or kept apart by a space."""
-    pre = build_premask_corpus(ComplaintProject(spark, data_dir).records())
+    pre = build_premask_corpus(ComplaintProject(spark, data_dir).spread_records())
     return pre.select(
         KEY,
         tx.strip_masks(F.col("text"), "").alias("glued"),
@@ -31,7 +31,7 @@ def strip_redaction_masks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_narratives_unicode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corpus cleaning that keeps letters and digits of every script."""
-    return build_corpus(ComplaintProject(spark, data_dir).records(), unicode=True).select(KEY, "text")
+    return build_corpus(ComplaintProject(spark, data_dir).spread_records(), unicode=True).select(KEY, "text")
 
 
 def preview_clean_corpus(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:

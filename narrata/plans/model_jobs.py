@@ -26,7 +26,7 @@ def _complaint_scores(spark: SparkSession, data_dir: str, scorer: zs.Scorer, mod
     )
     # Scores are written once, so each complaint meets the model once.
     scores = ws.table(
-        "label_scores", lambda: zs.label_scores(raw_narratives(p.records()), KEY, "raw", labels, scorer)
+        "label_scores", lambda: zs.label_scores(raw_narratives(p.spread_records()), KEY, "raw", labels, scorer)
     )
     return scores, labels
 

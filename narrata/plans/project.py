@@ -27,6 +27,7 @@ from narrata.operators import features as fx
 from narrata.operators import topics as tp
 from narrata.operators.annotate import Lexicons, annotate
 from narrata.operators.corpus import build_corpus
+from narrata.operators.sizing import spread_small_input
 from narrata.sources.records import flatten_records
 from narrata.sources.tables import read_table, table_path
 from narrata.workspace import Workspace
@@ -83,8 +84,12 @@ class ComplaintProject:
 
     # Corpus and annotation -------------------------------------------------
 
+    def spread_records(self) -> DataFrame:
+        """Records spread over at least one task per core, for text cleaning."""
+        return spread_small_input(self.records(), self.spark.sparkContext.defaultParallelism)
+
     def corpus(self) -> DataFrame:
-        return self.ws.table("corpus", lambda: build_corpus(self.records()))
+        return self.ws.table("corpus", lambda: build_corpus(self.spread_records()))
 
     @cached_property
     def n_docs(self) -> int:
@@ -94,7 +99,7 @@ class ComplaintProject:
         # Annotating the corpus plan (not the written table) reuses its
         # partitioning by complaint id, so regrouping tokens adds no shuffle.
         return self.ws.table(
-            "annotated", lambda: annotate(build_corpus(self.records()), self.lexicons, key=KEY)
+            "annotated", lambda: annotate(build_corpus(self.spread_records()), self.lexicons, key=KEY)
         )
 
     # Features --------------------------------------------------------------

@@ -17,7 +17,7 @@ MODEL_NAMES = ["logistic_regression", "decision_tree", "random_forest"]
 
 
 def estimators(features_col: str = "tfidf", label_col: str = "label") -> dict:
-    """The three classifiers, with the settings of the original study."""
+    """The three classifiers: logistic regression, a deep tree and a shallow forest."""
     common = {"featuresCol": features_col, "labelCol": label_col}
     return {
         "logistic_regression": LogisticRegression(

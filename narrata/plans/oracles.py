@@ -1,4 +1,4 @@
-"""Reference SQL for jobs whose result SQL can state exactly.
+"""SQL that states the expected result of jobs where SQL can state it exactly.
 
 Each ``sql/<job>.sql`` file computes the job's result over views named after
 the input tables; the test suite runs it on DuckDB and compares.
@@ -11,5 +11,5 @@ from pathlib import Path
 SQL_DIR = Path(__file__).resolve().parent / "sql"
 
 
-def reference_sql() -> dict[str, str]:
+def result_sql() -> dict[str, str]:
     return {p.stem: p.read_text(encoding="utf-8") for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -102,3 +102,30 @@ def test_record_checks(spark, tables):
     companies = records_jobs.company_complaint_counts(spark, tables).collect()
     assert sum(r["share"] for r in companies) == pytest.approx(1.0)
     assert all(r["with_narrative"] <= r["complaints"] <= r["records"] for r in companies)
+
+
+def test_saved_models_reload_identically(spark, data_root):
+    rows = classifier_jobs.model_save_reload_check(spark, f"{data_root}/sf0.001").collect()
+    assert [r["model"] for r in rows] == ["topic_model", "logistic_regression", "decision_tree", "random_forest"]
+    assert all(r["mismatches"] == 0 and r["documents"] > 0 for r in rows)
+
+
+def test_json_records_read_like_parquet(spark, data_root, scratch):
+    from narrata.sources.records import flatten_records, read_records
+
+    src = f"{data_root}/sf0.001/complaint_records.parquet"
+    parquet = flatten_records(read_records(spark, src))
+    spark.read.parquet(src).write.json(f"{scratch}/json")
+    from_json = flatten_records(read_records(spark, f"{scratch}/json", fmt="json"))
+    assert sorted(map(tuple, parquet.collect()), key=repr) == sorted(map(tuple, from_json.collect()), key=repr)
+
+
+def test_upsert_replaces_revisions_and_adds_new_ids(spark):
+    from narrata.operators.profiling import upsert_records
+
+    stored = spark.createDataFrame([("1", "old", 0), ("2", "keep", 0)], "_id string, v string, version long")
+    incoming = spark.createDataFrame(
+        [("1", "first", 5), ("1", "revised", 9), ("3", "new", 7)], "_id string, v string, version long"
+    )
+    got = {r["_id"]: r["v"] for r in upsert_records(stored, incoming).collect()}
+    assert got == {"1": "revised", "2": "keep", "3": "new"}

@@ -55,9 +55,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Words are runs of bytes other than white space, with A to Z lower-cased.
     """
+    hashes, _, bounds = words_and_endings(texts)
+    return hashes, bounds
+
+
+def words_and_endings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words, a number for each word's last two bytes, and the bounds of each text."""
     data, bounds = raw_bytes(texts)
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
     values = _WORD_BYTES[data]
     inside = values > 0
     first = inside.copy()
@@ -66,10 +70,14 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     first[opening] = inside[opening]
     starts = np.flatnonzero(first)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(bounds), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(bounds), np.int64)
+    last = inside.copy()
+    last[:-1] &= first[1:] | ~inside[1:]
+    ends = np.flatnonzero(last)
+    endings = values[ends] * np.uint64(257) + np.where(first[ends], np.uint64(0), values[ends - 1])
     place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
     hashes = np.add.reduceat(values[starts[0] :] * _WEIGHTS[place & 0xFFFF], starts - starts[0])
-    return mix(hashes), np.searchsorted(starts, bounds)
+    return mix(hashes), endings.astype(np.int64), np.searchsorted(starts, bounds)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

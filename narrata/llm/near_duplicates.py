@@ -3,9 +3,10 @@
 Documents are sets of word shingles. Each of several independent trees sends
 a document down branches named by minwise values of its set, so similar sets
 stay together and others part. Nodes with few documents are compared
-exhaustively; in a larger node every document is compared with one of them,
-and what is still apart goes down further branches. Every link is confirmed
-on the full sets. Documents already known to be connected are not compared
+exhaustively. In a larger node every document is compared with the most
+central one; where some stay apart, all go down further branches, named by
+minwise values of what the central one lacks. Every link is confirmed on the
+full sets. Documents already known to be connected are not compared
 again, which keeps a group of thousands of copies linear in its size.
 """
 
@@ -27,8 +28,10 @@ TREES = 16
 VALUES = 2 * TREES
 # Documents in a node that is compared exhaustively.
 SMALL_NODE = 64
+# Further branches that a document takes from a large node.
+TOKENS = 8
 # Branchings after which a node that is still large is compared in blocks.
-DEEPEST = 8
+DEEPEST = 6
 # Fewest equal minwise values of a pair that is worth an exact comparison. At a similarity of 0.8 a pair
 # has fewer with a probability below 0.0002, and it meets in several nodes.
 LEAST_EQUAL = 17
@@ -168,12 +171,13 @@ def near_duplicates(
     labels = saved(involved.withColumn("label", F.col("key")))
 
     for depth in count():
-        labels = _merge(labels, _confirmed(_with_one(nodes, labels, depth), sets, percent))
+        centres = _centres(nodes, sets)
+        named = nodes.join(labels, "key").join(centres, "path").join(labels.select(F.col("key").alias("a"), F.col("label").alias("of_a")), "a")
+        labels = _merge(labels, _confirmed(named.where("label <> of_a").select("a", F.col("key").alias("b")), sets, percent))
         mixed = _mixed(nodes, labels)
         labels = _merge(labels, _confirmed(_all_pairs(mixed), sets, percent))
         large = mixed.where(F.col("size") > SMALL_NODE).select("path", "key", "size")
-        branched = _blocks(large) if depth >= DEEPEST else _branches(large, sets, percent)
-        nodes = saved(branched)
+        nodes = saved(_blocks(large) if depth >= DEEPEST else _branches(large.join(centres, "path"), sets, percent))
         if nodes.isEmpty():
             break
 
@@ -199,12 +203,21 @@ def _mixed(nodes: DataFrame, labels: DataFrame) -> DataFrame:
     return saved(named.join(sizes.where("low <> high").select("path", "size"), "path"))
 
 
-def _with_one(nodes: DataFrame, labels: DataFrame, depth: int) -> DataFrame:
-    """Pairs of one member of each node, another at each depth, with all that are not yet connected to it."""
-    named = nodes.join(labels, "key")
-    order = F.struct(F.xxhash64(F.lit(depth), "key"), F.col("key").alias("a"), F.col("label").alias("a_label"))
-    ones = named.groupBy("path").agg(F.min(order).alias("one")).select("path", "one.a", "one.a_label")
-    return named.join(ones, "path").where("label <> a_label").select("a", F.col("key").alias("b"))
+def _centres(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """One member ``a`` of each node, and a ``core`` of up to three.
+
+    In a large node they are the best of three parts, those whose sketches
+    have most of the node's commonest values. What one of them has lost by an
+    edit of its own, the others still have.
+    """
+    sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("a"))
+    large = nodes.join(sizes.where(F.col("size") > SMALL_NODE).select("path"), "path").join(sets.select("key", "sketch"), "key")
+    usual = large.groupBy("path").agg(F.array(*(F.mode(F.col("sketch")[i], True) for i in range(VALUES))).alias("usual"))
+    alike = F.expr("aggregate(zip_with(sketch, usual, (x, y) -> int(x = y)), 0, (s, x) -> s + x)")
+    thirds = large.join(usual, "path").groupBy("path", F.pmod(F.xxhash64("key"), F.lit(3))).agg(F.max(F.struct(alike, "key")).alias("most"))
+    central = thirds.groupBy("path").agg(F.max("most").getField("key").alias("a"), F.collect_list("most.key").alias("core"))
+    small = sizes.where(F.col("size") <= SMALL_NODE).select("path", "a", F.array("a").alias("core"))
+    return saved(small.unionByName(central))
 
 
 def _all_pairs(mixed: DataFrame) -> DataFrame:
@@ -216,16 +229,26 @@ def _all_pairs(mixed: DataFrame) -> DataFrame:
 
 
 def _branches(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Send members down the node's next branches: one minwise value that the node's own hash selects,
-    and often enough a second one, so that on average a similar pair shares one branch or more."""
-    second = F.expr(f"pmod(xxhash64(path, 2), 100 * {percent}) < 100 * {100 - percent} + 100")
-    turns = F.when(second, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    value = F.expr(f"sketch[int(pmod(xxhash64(path, 3 + turn), {VALUES}))]")
-    return (
-        large.withColumn("turn", F.explode(turns))
-        .join(sets.select("key", "sketch"), "key")
-        .select("key", F.xxhash64("path", "turn", value).alias("path"))
+    """Send members on by the lowest hashes among the shingles that their node's core lacks.
+
+    Two members that are similar, though one isn't similar to the centre,
+    differ from it in the same way and meet again. Members that only lack
+    shingles of the core go on by their size instead.
+    """
+    pairs = large.select("a", "key").distinct()
+    cores = large.select("a", "core").dropDuplicates(["a"]).select("a", F.explode("core").alias("key"))
+    own = sets.select("key", F.col("shingles").alias("own"))
+    centre = cores.join(own, "key").groupBy("a").agg(F.flatten(F.collect_list("own")).alias("centre"))
+    further = F.slice(F.sort_array(F.array_except("own", "centre")), 1, TOKENS)
+    step = F.floor(F.log(F.size("own")) / F.log(F.lit(100 / percent)))
+    tokens = F.when(F.size(further) > 0, further).otherwise(F.array(step, step + 1))
+    spread = (
+        pairs.where("a <> key").join(own, "key").join(centre, "a").select("key", "a", F.explode(tokens).alias("token"))
+        .select("key", F.xxhash64("a", "token").alias("path"))
+        .distinct()
     )
+    shared = spread.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("path")
+    return spread.join(shared, "path").select("key", "path")
 
 
 def _blocks(large: DataFrame) -> DataFrame:

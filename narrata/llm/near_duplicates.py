@@ -204,20 +204,29 @@ def _mixed(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _centres(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """One member ``a`` of each node, and a ``core`` of up to three.
+    """One member ``a`` of each node to compare the others with, and a ``core`` of up to three.
 
-    In a large node they are the best of three parts, those whose sketches
-    have most of the node's commonest values. What one of them has lost by an
-    edit of its own, the others still have.
+    Large nodes of different trees hold much the same members. So each member
+    counts in its largest node only, where the shingles that more than half of
+    the members have are the usual ones. The centre has most usual and fewest
+    other shingles. The core holds the best of three parts of the node: what
+    one of them has lost by an edit of its own, the others still have.
     """
     sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("a"))
-    large = nodes.join(sizes.where(F.col("size") > SMALL_NODE).select("path"), "path").join(sets.select("key", "sketch"), "key")
-    usual = large.groupBy("path").agg(F.array(*(F.mode(F.col("sketch")[i], True) for i in range(VALUES))).alias("usual"))
-    alike = F.expr("aggregate(zip_with(sketch, usual, (x, y) -> int(x = y)), 0, (s, x) -> s + x)")
-    thirds = large.join(usual, "path").groupBy("path", F.pmod(F.xxhash64("key"), F.lit(3))).agg(F.max(F.struct(alike, "key")).alias("most"))
-    central = thirds.groupBy("path").agg(F.max("most").getField("key").alias("a"), F.collect_list("most.key").alias("core"))
     small = sizes.where(F.col("size") <= SMALL_NODE).select("path", "a", F.array("a").alias("core"))
-    return saved(small.unionByName(central))
+    large = nodes.join(sizes.where(F.col("size") > SMALL_NODE).select("path", "size"), "path")
+    home = saved(large.groupBy("key").agg(F.max(F.struct("size", "path")).getField("path").alias("home")))
+    if home.isEmpty():
+        return saved(small)
+    held = home.join(sets, "key").select("home", "key", F.explode("shingles").alias("shingle"))
+    members = home.groupBy("home").agg(F.count(F.lit(1)).alias("members"))
+    usual = held.groupBy("home", "shingle").agg(F.count(F.lit(1)).alias("n")).join(members, "home").where("2 * n > members")
+    value = F.when(F.col("n").isNotNull(), 1).otherwise(-1)
+    valued = held.join(usual.select("home", "shingle", "n"), ["home", "shingle"], "left").groupBy("home", "key").agg(F.sum(value).alias("value"))
+    thirds = valued.groupBy("home", F.pmod(F.xxhash64("key"), F.lit(3))).agg(F.max(F.struct("value", "key")).alias("most"))
+    central = thirds.groupBy("home").agg(F.max("most").getField("key").alias("a"), F.collect_list("most.key").alias("core"))
+    homes = large.join(home, "key").groupBy("path").agg(F.mode("home", True).alias("home"))
+    return saved(small.unionByName(homes.join(central, "home").select("path", "a", "core")))
 
 
 def _all_pairs(mixed: DataFrame) -> DataFrame:

@@ -147,6 +147,8 @@ def fit_quality(
     # Sorted, so that the fit doesn't depend on how tasks come in.
     ordered = described.repartition(1).sortWithinPartitions("features", "good")
     model = ordered.mapInArrow(_fit, "weights binary, a double, b double").first()
+    if model is None:  # nothing is labelled
+        return bytes(2 * FEATURES * 8), 0.0, 0.0
     return bytes(model.weights), model.a, model.b
 
 

@@ -64,10 +64,11 @@ class Lexicons:
             self._sides = (max_rows, sides)
         return self._sides[1]
 
-    def save(self, path: str) -> None:
-        self.stop_words.write.mode("errorifexists").parquet(f"{path}/stop_words")
-        self.lemmas.write.mode("errorifexists").parquet(f"{path}/lemmas")
-        self.tags.write.mode("errorifexists").parquet(f"{path}/tags")
+    def save(self, path: str, overwrite: bool = False) -> None:
+        mode = "overwrite" if overwrite else "errorifexists"
+        self.stop_words.write.mode(mode).parquet(f"{path}/stop_words")
+        self.lemmas.write.mode(mode).parquet(f"{path}/lemmas")
+        self.tags.write.mode(mode).parquet(f"{path}/tags")
 
     @classmethod
     def load(cls, spark, path: str) -> Lexicons:

@@ -12,7 +12,7 @@ from narrata.operators.corpus import raw_narratives
 from narrata.plans.project import KEY, ComplaintProject
 from narrata.sources.tables import read_table, table_path
 from narrata.streaming import requests as rs
-from narrata.streaming.sinks import publish_batch, read_sink
+from narrata.streaming.sinks import read_sink
 from narrata.workspace import Workspace
 
 
@@ -46,20 +46,15 @@ def candidate_scores(spark: SparkSession, data_dir: str, scorer: zs.Scorer, mode
 def stream_label_requests(spark: SparkSession, data_dir: str, scorer: zs.Scorer, model_name: str) -> DataFrame:
     """Label arriving requests continuously; each request is labelled once."""
     labels = zs.candidate_labels(read_table(spark, data_dir, "zero_shot_labels"))
-    ws = Workspace.for_inputs(
-        spark,
-        [table_path(data_dir, t) for t in ("scoring_requests", "zero_shot_labels")],
-        {"stream": "zero_shot_requests", "zero_shot_model": model_name},
-    )
-    sink = ws.path("sink")
+    source = table_path(data_dir, "scoring_requests")
+    ws = Workspace.for_stream(spark, "zero_shot_requests", source, model_name)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scorable = sc.scorable_requests(batch, "request_id", "complaint_what_happened")
+    def label(requests: DataFrame) -> DataFrame:
+        scorable = sc.scorable_requests(requests, "request_id", "complaint_what_happened")
         scores = zs.label_scores(scorable, "request_id", "complaint_what_happened", labels, scorer)
-        publish_batch(zs.best_label(scores, "request_id", labels), sink, batch_id)
+        return zs.best_label(scores, "request_id", labels)
 
-    stream = rs.distinct_requests(rs.request_stream(spark, table_path(data_dir, "scoring_requests")))
-    rs.run_to_sink(stream, ws.path("checkpoint"), handle=handle)
+    sink = rs.run_requests(rs.request_stream(spark, source), ws.root, label)
     return read_sink(spark, sink, "request_id bigint, label string, score double")
 
 

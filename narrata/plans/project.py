@@ -34,6 +34,7 @@ from narrata.workspace import Workspace
 
 TRAINING_INPUTS = ["complaint_records", "stop_words", "lemma_forms", "pos_lexicon"]
 KEY = "complaint_id"
+DOCS_PER_FIT_PARTITION = 20_000
 
 MODEL_CLASSES = {
     "logistic_regression": LogisticRegressionModel,
@@ -56,12 +57,20 @@ class ComplaintProject:
         self.spark = spark
         self.data_dir = data_dir.rstrip("/")
         self.lda_settings = lda or tp.LdaSettings()
-        self.fit_partitions = fit_partitions or max(8, spark.sparkContext.defaultParallelism)
-        params = {"fit_partitions": self.fit_partitions, "version": 1}
+        self._fit_partitions = fit_partitions
+        params = {"fit_partitions": fit_partitions, "version": 1}
         self.ws = Workspace.for_inputs(
             spark, [table_path(self.data_dir, t) for t in TRAINING_INPUTS], params, workspace_root
         )
 
+    @property
+    def fit_partitions(self) -> int:
+        """Partitions that models are fitted on, by the number of documents alone.
+
+        Fits depend on how rows are laid out, so the cluster's size has no say in it.
+        """
+        return self._fit_partitions or max(8, self.n_docs // DOCS_PER_FIT_PARTITION)
+
     # Inputs -----------------------------------------------------------------
 
     def table(self, name: str) -> DataFrame:

@@ -7,32 +7,35 @@ again after new files land, the stream resumes from its checkpoint.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.operators import scoring as sc
-from narrata.plans.project import TRAINING_INPUTS, ComplaintProject, project_bundle
+from narrata.plans.project import ComplaintProject, project_bundle
 from narrata.sources.records import FLAT_COLUMNS
 from narrata.sources.tables import table_path
 from narrata.streaming import requests as rs
-from narrata.streaming.sinks import publish_batch, read_sink
+from narrata.streaming.sinks import read_sink
 from narrata.workspace import Workspace
 
 REQ = "request_id"
 TEXT = "complaint_what_happened"
 
 
-def _stream_ws(spark: SparkSession, data_dir: str, name: str, inputs: list[str]) -> Workspace:
-    return Workspace.for_inputs(spark, [table_path(data_dir, t) for t in inputs], {"stream": name})
+def _run_requests(
+    spark: SparkSession, data_dir: str, name: str, handle: Callable[[DataFrame], DataFrame], model: str = ""
+) -> str:
+    source = table_path(data_dir, "scoring_requests")
+    ws = Workspace.for_stream(spark, name, source, model)
+    return rs.run_requests(rs.request_stream(spark, source), ws.root, handle)
 
 
 def stream_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the request stream as a table holding each request once."""
-    ws = _stream_ws(spark, data_dir, "distinct_requests", ["scoring_requests"])
-    sink = ws.path("sink")
-    stream = rs.distinct_requests(rs.request_stream(spark, table_path(data_dir, "scoring_requests")))
-    rs.run_to_sink(stream, ws.path("checkpoint"), sink=sink)
-    return spark.read.schema(rs.REQUEST_SCHEMA).parquet(sink)
+    sink = _run_requests(spark, data_dir, "distinct_requests", lambda requests: requests)
+    return read_sink(spark, sink, rs.REQUEST_SCHEMA).select(*rs.REQUEST_SCHEMA.names)
 
 
 def _score_batch(p: ComplaintProject):
@@ -44,8 +47,7 @@ def _score_batch(p: ComplaintProject):
             lambda d: sc.scorable_requests(d, REQ, TEXT)
         )
         classified = sc.classify(sc.prepare(scorable, bundle, REQ, TEXT), bundle, REQ)
-        named = sc.name_predictions(classified, names)
-        return named.join(scorable.select(REQ, "submitted_at"), REQ)
+        return sc.name_predictions(classified, names)
 
     return score
 
@@ -56,29 +58,19 @@ SCORED_SCHEMA = "request_id bigint, prediction int, label string, confidence dou
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score requests as they arrive into a results table, once per request."""
     p = ComplaintProject(spark, data_dir)
-    ws = _stream_ws(spark, data_dir, "scored_requests", ["scoring_requests", *TRAINING_INPUTS])
-    sink = ws.path("sink")
     score = _score_batch(p)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(score(batch).select(REQ, "prediction", "label", "confidence"), sink, batch_id)
-
-    stream = rs.distinct_requests(rs.request_stream(spark, table_path(data_dir, "scoring_requests")))
-    rs.run_to_sink(stream, ws.path("checkpoint"), handle=handle)
-    return read_sink(spark, sink, SCORED_SCHEMA).select(REQ, "prediction", "label", "confidence")
+    columns = [REQ, "prediction", "label", "confidence"]
+    sink = _run_requests(spark, data_dir, "scored_requests", lambda requests: score(requests).select(*columns), p.ws.root)
+    return read_sink(spark, sink, SCORED_SCHEMA).select(*columns)
 
 
 def stream_request_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct requests per UTC hour of submission and channel, late arrivals included."""
-    ws = _stream_ws(spark, data_dir, "hourly_request_counts", ["scoring_requests"])
-    sink = ws.path("partials")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        partial = rs.partial_counts(batch, [rs.hour_window("submitted_at"), F.col("channel")], ["window_start", "channel"])
-        publish_batch(partial, sink, batch_id)
+    def count(requests: DataFrame) -> DataFrame:
+        return rs.partial_counts(requests, [rs.hour_window("submitted_at"), F.col("channel")], ["window_start", "channel"])
 
-    stream = rs.distinct_requests(rs.request_stream(spark, table_path(data_dir, "scoring_requests")))
-    rs.run_to_sink(stream, ws.path("checkpoint"), handle=handle)
+    sink = _run_requests(spark, data_dir, "hourly_request_counts", count)
     partials = read_sink(spark, sink, "window_start timestamp, channel string, requests bigint")
     return rs.sum_partials(partials, ["window_start", "channel"])
 
@@ -86,17 +78,14 @@ def stream_request_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFra
 def stream_hourly_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored requests per UTC hour of submission and predicted topic, kept live."""
     p = ComplaintProject(spark, data_dir)
-    ws = _stream_ws(spark, data_dir, "hourly_topic_counts", ["scoring_requests", *TRAINING_INPUTS])
-    sink = ws.path("partials")
     score = _score_batch(p)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score(batch)
+    def count(requests: DataFrame) -> DataFrame:
+        scored = score(requests).join(requests.select(REQ, "submitted_at"), REQ)
         keys = [rs.hour_window("submitted_at"), F.col("prediction"), F.col("label")]
-        publish_batch(rs.partial_counts(scored, keys, ["window_start", "prediction", "label"]), sink, batch_id)
+        return rs.partial_counts(scored, keys, ["window_start", "prediction", "label"])
 
-    stream = rs.distinct_requests(rs.request_stream(spark, table_path(data_dir, "scoring_requests")))
-    rs.run_to_sink(stream, ws.path("checkpoint"), handle=handle)
+    sink = _run_requests(spark, data_dir, "hourly_topic_counts", count, p.ws.root)
     partials = read_sink(spark, sink, "window_start timestamp, prediction int, label string, requests bigint")
     return rs.sum_partials(partials, ["window_start", "prediction", "label"]).select(
         "window_start", "prediction", "label", "requests"
@@ -105,8 +94,9 @@ def stream_hourly_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_complaint_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest arriving export files, flatten them and append new distinct records."""
-    ws = _stream_ws(spark, data_dir, "ingested_records", ["complaint_records"])
+    source = table_path(data_dir, "complaint_records")
+    ws = Workspace.for_stream(spark, "ingested_records", source)
     sink = ws.path("sink")
-    stream = rs.distinct_flat_records(rs.record_stream(spark, table_path(data_dir, "complaint_records")))
+    stream = rs.distinct_flat_records(rs.record_stream(spark, source))
     rs.run_to_sink(stream, ws.path("checkpoint"), sink=sink)
     return spark.read.parquet(sink).select(*FLAT_COLUMNS)

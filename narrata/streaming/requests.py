@@ -1,16 +1,14 @@
 """Structured Streaming over scoring requests and complaint exports.
 
-Requests are read as a file stream in arrival order and de-duplicated with
-state keyed by ``(request_id, received_at)``: redelivered copies are
-identical, so they carry the same arrival time and fall on the same state
-key, and a watermark on arrival time lets that state expire. Submission-time
-lateness never drops a request, because nothing is windowed before the
-de-duplication.
-
-Per-batch work that needs aggregation (annotation regroups tokens) runs in
-``foreachBatch`` and publishes each batch exactly once (see ``sinks``).
-Windowed counts are kept as per-batch partial counts whose sum is the live
-view, so requests late by any amount still land in their own window.
+Requests are read as a file stream. Each micro-batch drops the requests that
+earlier batches held, by a ledger of published request ids. Copies of a
+request carry the same arrival time, so only the ledger's days that occur in
+the batch are read, and the stream keeps no state of its own. No request is
+dropped for being late, in whatever order files arrive.
+
+Per-batch results are published exactly once (see ``sinks``). Windowed counts
+are kept as per-batch partial counts whose sum is the live view, so requests
+late by any amount still land in their own window.
 """
 
 from __future__ import annotations
@@ -22,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from narrata.sources.records import FLAT_COLUMNS, RECORD_SCHEMA, flatten_records, row_fingerprint
-from narrata.streaming.sinks import publish_batch
+from narrata.streaming.sinks import any_batch, publish_batch
+from narrata.workspace import path_exists
 
 REQUEST_SCHEMA = T.StructType(
     [
@@ -59,9 +58,42 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
     )
 
 
-def distinct_requests(stream: DataFrame, redelivery_window: str = "1 hour") -> DataFrame:
-    """Each request once. Copies are identical, so they share ``received_at``."""
-    return stream.withWatermark("received_at", redelivery_window).dropDuplicates(["request_id", "received_at"])
+def first_deliveries(batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+    """The requests of a batch that no earlier batch held, each once.
+
+    ``ledger`` holds the ids of earlier batches by day of arrival. A replayed
+    batch ignores its own entries, so it gives the same requests again.
+    """
+    spark = batch.sparkSession
+    fresh = batch.dropDuplicates(["request_id", "received_at"])
+    if not path_exists(spark, ledger) or not any_batch(spark, ledger):
+        return fresh
+    seen = spark.read.parquet(ledger).where(F.col("batch_id") < batch_id)
+    same = (F.col("b.received_day") == F.to_date("f.received_at")) & F.col("b.request_id").eqNullSafe(F.col("f.request_id"))
+    return fresh.alias("f").join(seen.alias("b"), same, "left_anti")
+
+
+def run_requests(
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame], DataFrame], available_now: bool = True
+) -> str:
+    """Publish ``handle(requests)`` for every batch of new requests; returns the sink's path.
+
+    ``folder`` holds the stream's checkpoint, ledger and sink. Results are
+    published before the ledger, so a stop between the two loses nothing.
+    """
+    ledger, sink = f"{folder}/ledger", f"{folder}/sink"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_deliveries(batch, ledger, batch_id).persist()
+        try:
+            publish_batch(handle(fresh), sink, batch_id)
+            days = fresh.select("request_id", F.to_date("received_at").alias("received_day"))
+            publish_batch(days, ledger, batch_id, partition_by=["received_day"])
+        finally:
+            fresh.unpersist()
+
+    run_to_sink(stream, f"{folder}/checkpoint", handle=each, available_now=available_now)
+    return sink
 
 
 def record_stream(spark: SparkSession, path: str, fmt: str = "parquet", max_files_per_trigger: int = 1) -> DataFrame:
@@ -116,10 +148,3 @@ def partial_counts(df: DataFrame, keys: list, key_names: list[str], count_col: s
 
 def sum_partials(partials: DataFrame, key_names: list[str], count_col: str = "requests") -> DataFrame:
     return partials.groupBy(*key_names).agg(F.sum(count_col).cast("long").alias(count_col))
-
-
-def publish(sink: str) -> Callable[[DataFrame, int], None]:
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        publish_batch(batch, sink, batch_id)
-
-    return handle

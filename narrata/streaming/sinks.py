@@ -16,14 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 from narrata.workspace import path_exists, rename, write_text
 
 
-def publish_batch(df: DataFrame, sink: str, batch_id: int) -> bool:
+def publish_batch(df: DataFrame, sink: str, batch_id: int, partition_by: list[str] | None = None) -> bool:
     """Write ``df`` as batch ``batch_id`` of ``sink`` unless it is already there."""
     spark = df.sparkSession
     target = f"{sink}/batch_id={batch_id}"
     if path_exists(spark, target):
         return False
     staged = f"{sink}/_staging/{batch_id}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(staged)
+    df.write.mode("errorifexists").parquet(staged, partitionBy=partition_by)
     write_text(spark, f"{staged}/_PUBLISHED", "ok")
     if path_exists(spark, target):
         return False

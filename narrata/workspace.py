@@ -80,9 +80,9 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, False)
+    out = fs.create(jpath, overwrite)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
@@ -148,6 +148,15 @@ class Workspace:
         h.update(code_signature().encode("utf-8"))
         return cls(spark, f"{base}/{h.hexdigest()[:24]}")
 
+    @classmethod
+    def for_stream(cls, spark: SparkSession, name: str, source: str, model: str = "") -> Workspace:
+        """Workspace of a stream, the same for every run over ``source`` with the same ``model``.
+
+        Neither new files nor new code change it, so a stream resumes from its checkpoint.
+        """
+        key = hashlib.sha256(json.dumps([name, source, model]).encode("utf-8")).hexdigest()
+        return cls(spark, f"{checkpoint_root(spark)}/{WORKSPACE_SUBDIR}/streams/{name}-{key[:24]}")
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -6,46 +6,39 @@ import os
 
 from pyspark.sql import functions as F
 
+from narrata.plans import stream_jobs
 from narrata.streaming import requests as rs
 from narrata.streaming.sinks import publish_batch, read_sink
 
 
-def split_into_files(spark, data_root, folder, parts=3):
-    """Write the request table as ``parts`` files in arrival order."""
-    req = spark.read.parquet(f"{data_root}/sf0.01/scoring_requests.parquet")
-    ordered = req.withColumn("_pos", F.monotonically_increasing_id()).orderBy("_pos")
-    rows = ordered.collect()
-    size = len(rows) // parts + 1
-    paths = []
-    for i in range(parts):
-        chunk = rows[i * size : (i + 1) * size]
-        df = spark.createDataFrame([r[:5] for r in chunk], rs.REQUEST_SCHEMA)
-        path = f"{folder}/part-{i}"
-        df.coalesce(1).write.parquet(path)
-        paths.append(path)
-    return req, paths
-
-
-def land(spark, src, sink, ckpt):
-    stream = rs.distinct_requests(rs.request_stream(spark, src))
-    rs.run_to_sink(stream, ckpt, sink=sink)
-
-
-def test_distinct_requests_across_restarts(spark, data_root, scratch):
-    req, parts = split_into_files(spark, data_root, f"{scratch}/staged")
-    src = f"{scratch}/incoming"
-    os.makedirs(src)
-    sink, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-    for i, part in enumerate(parts):
-        # Files arrive one at a time; the stream stops after each.
-        for name in os.listdir(part):
+def test_requests_arriving_out_of_order_across_restarts(spark, data_root, scratch):
+    """Files land newest first, and the job is stopped after each; no request is lost or repeated."""
+    requests = spark.read.parquet(f"{data_root}/sf0.01/scoring_requests.parquet")
+    rows = requests.orderBy(F.desc("received_at"), "request_id").collect()
+    folder = f"{scratch}/scoring_requests.parquet"
+    os.makedirs(folder)
+    files = 6
+    for i in range(files):
+        part = spark.createDataFrame(rows[i * len(rows) // files : (i + 1) * len(rows) // files], rs.REQUEST_SCHEMA)
+        part.coalesce(1).write.parquet(f"{scratch}/staged-{i}")
+        for name in os.listdir(f"{scratch}/staged-{i}"):
             if name.endswith(".parquet"):
-                os.link(f"{part}/{name}", f"{src}/{i}-{name}")
-        land(spark, src, sink, ckpt)
-    land(spark, src, sink, ckpt)
-    got = spark.read.parquet(sink)
-    assert got.count() == got.select("request_id").distinct().count()
-    assert got.count() == req.select("request_id").distinct().count()
+                os.link(f"{scratch}/staged-{i}/{name}", f"{folder}/{i}-{name}")
+        if i % 2:
+            landed = stream_jobs.stream_distinct_requests(spark, scratch)
+            counts = stream_jobs.stream_request_counts_by_hour(spark, scratch)
+            expected = len({r.request_id for r in rows[: (i + 1) * len(rows) // files]})
+            assert landed.count() == landed.select("request_id").distinct().count() == expected
+            assert counts.agg(F.sum("requests")).first()[0] == expected
+
+
+def test_replayed_batch_gives_the_same_requests(spark, scratch):
+    ledger = f"{scratch}/ledger"
+    batch = spark.sql("SELECT id AS request_id, timestamp'2024-01-01' AS received_at FROM range(4)")
+    days = batch.select("request_id", F.to_date("received_at").alias("received_day"))
+    publish_batch(days.where("request_id < 2"), ledger, 0, ["received_day"])
+    publish_batch(days.where("request_id >= 2"), ledger, 1, ["received_day"])
+    assert {r.request_id for r in rs.first_deliveries(batch, ledger, 1).collect()} == {2, 3}
 
 
 def test_batches_publish_once(spark, scratch):

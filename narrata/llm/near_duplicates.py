@@ -221,8 +221,9 @@ def _centres(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     held = home.join(sets, "key").select("home", "key", F.explode("shingles").alias("shingle"))
     members = home.groupBy("home").agg(F.count(F.lit(1)).alias("members"))
     usual = held.groupBy("home", "shingle").agg(F.count(F.lit(1)).alias("n")).join(members, "home").where("2 * n > members")
-    value = F.when(F.col("n").isNotNull(), 1).otherwise(-1)
-    valued = held.join(usual.select("home", "shingle", "n"), ["home", "shingle"], "left").groupBy("home", "key").agg(F.sum(value).alias("value"))
+    usual = usual.groupBy("home").agg(F.collect_list("shingle").alias("usual"))  # at most twice as many as a member has
+    value = 2 * F.size(F.array_intersect("shingles", "usual")) - F.size("shingles")
+    valued = home.join(sets, "key").join(usual, "home").select("home", "key", value.alias("value"))
     thirds = valued.groupBy("home", F.pmod(F.xxhash64("key"), F.lit(3))).agg(F.max(F.struct("value", "key")).alias("most"))
     central = thirds.groupBy("home").agg(F.max("most").getField("key").alias("a"), F.collect_list("most.key").alias("core"))
     homes = large.join(home, "key").groupBy("path").agg(F.mode("home", True).alias("home"))

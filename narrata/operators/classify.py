@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     LogisticRegression,
@@ -30,25 +29,3 @@ def estimators(features_col: str = "tfidf", label_col: str = "label") -> dict:
 
 def with_split(df: DataFrame, key: str = "complaint_id", seed: int = 42, train_percent: int = 70) -> DataFrame:
     return df.withColumn("side", split_side(F.col(key), seed, train_percent))
-
-
-def fit_classifier(name: str, train: DataFrame, key: str, partitions: int, features_col: str = "tfidf"):
-    laid_out = (
-        train.repartition(partitions, key).sortWithinPartitions(key).persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        return estimators(features_col)[name].fit(laid_out)
-    finally:
-        laid_out.unpersist()
-
-
-def predict(model, df: DataFrame, key: str) -> DataFrame:
-    """``(key, prediction INT, confidence)``: class and its probability."""
-    from pyspark.ml.functions import vector_to_array
-
-    out = model.transform(df)
-    return out.select(
-        key,
-        F.col("prediction").cast("int").alias("prediction"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
-    )

@@ -1,7 +1,7 @@
 """Vocabulary, inverse document frequency and TF-IDF weights.
 
-Counting happens on a long table ``(doc, term, tf)``; the vocabulary keeps
-terms in at least ``min_df`` documents and at most ``max_df_fraction`` of
+Terms are counted from whole token lists, grouped by term alone, so no pair of
+document and term is ever shuffled. The vocabulary keeps terms in at least ``min_df`` documents and at most ``max_df_fraction`` of
 them, ranked by total occurrences (ties by term, so the ranking never
 depends on partitioning) and capped at ``max_terms``. The cap also bounds
 everything that is shipped to tasks or held by model fits.
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from narrata.operators.sizing import ordered_index
 
 MAX_TERMS = 262_144
+# How a vector column is stored in Parquet; read with this type, its entries are plain arrays.
+STORED_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
 
 def doc_term_counts(annotated: DataFrame, key: str = "complaint_id", tokens: str = "all_tokens") -> DataFrame:
@@ -33,8 +35,19 @@ def doc_term_counts(annotated: DataFrame, key: str = "complaint_id", tokens: str
     )
 
 
+def term_statistics(docs: DataFrame, tokens: str = "all_tokens") -> DataFrame:
+    """``(term, term_count, doc_freq)`` over rows that each hold a document's tokens."""
+    records = F.concat(
+        F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("docs"))),
+        F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("docs"))),
+    )
+    return docs.select(F.inline(records)).groupBy("term").agg(
+        F.sum("n").alias("term_count"), F.sum("docs").alias("doc_freq")
+    )
+
+
 def fit_vocabulary(
-    doc_terms: DataFrame,
+    docs: DataFrame,
     n_docs: int,
     min_df: int = 3,
     max_df_fraction: float = 0.95,
@@ -45,10 +58,7 @@ def fit_vocabulary(
     ``idf = ln((N + 1) / (doc_freq + 1))`` with N the number of documents,
     those without any term included.
     """
-    stats = doc_terms.groupBy("term").agg(
-        F.sum("tf").alias("term_count"), F.count(F.lit(1)).alias("doc_freq")
-    )
-    candidates = stats.where(
+    candidates = term_statistics(docs).where(
         (F.col("doc_freq") >= min_df) & (F.col("doc_freq") <= F.lit(max_df_fraction * n_docs))
     )
     ranked = ordered_index(candidates, [F.desc("term_count"), F.asc("term")], "term_id")
@@ -76,6 +86,15 @@ def tfidf_long(doc_terms: DataFrame, vocabulary: DataFrame, key: str = "complain
     )
 
 
+def vector_terms(vectors: DataFrame, vocabulary: DataFrame, keep: list[str]) -> DataFrame:
+    """``(*keep, term_id, term, tf, tfidf)``: the entries of ``tf`` and ``tfidf``, both read as ``STORED_VECTOR``."""
+    entries = F.inline(F.arrays_zip("tf.indices", "tf.values", "tfidf.values")).alias("term_id", "tf", "tfidf")
+    vocab = F.broadcast(vocabulary.select("term_id", "term"))
+    return vectors.select(*keep, entries).join(vocab, "term_id").select(
+        *keep, "term_id", "term", F.col("tf").cast("long").alias("tf"), "tfidf"
+    )
+
+
 def vectorizer(vocabulary: DataFrame, tokens: str = "all_tokens") -> PipelineModel:
     """A fitted ``PipelineModel`` that maps token arrays to ``tf`` and ``tfidf`` vectors.
 

@@ -14,6 +14,7 @@ once before sizes and chunks are derived from it.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 
 import pandas as pd
@@ -68,7 +69,7 @@ def run_generation(plan: DataFrame, model: TextModel, journal_root: str) -> Data
         pdf = pdf.sort_values("sample_idx")
         theme_id = int(pdf["theme_id"].iloc[0])
         theme = pdf["theme"].iloc[0]
-        group = f"theme_id={theme_id}"
+        group = f"theme={hashlib.sha256(f'{theme_id} {theme}'.encode()).hexdigest()}"
         done = journal.read(group)
         answers = {int(r.sample_idx): (r.complaint, r.status) for r in done.itertuples()} if len(done) else {}
         latest = None

@@ -10,6 +10,7 @@ answer behind.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 import pandas as pd
@@ -19,6 +20,8 @@ from pyarrow import fs as pafs
 
 
 def _resolve(root: str):
+    # PyArrow knows object stores by the plain name of their scheme.
+    root = re.sub(r"^s3[an]://", "s3://", root)
     if root.startswith("file:") and not root.startswith("file://"):
         root = "file://" + root[len("file:") :]
     return pafs.FileSystem.from_uri(root)

@@ -61,16 +61,19 @@ def field_profile(flat: DataFrame) -> DataFrame:
     per_value = long.groupBy("field", "digest").agg(
         F.count(F.lit(1)).alias("n"), F.max(F.col("empty").cast("int")).alias("empty")
     )
-    strings = per_value.groupBy("field").agg(
+    found = per_value.groupBy("field").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("digest").isNull(), F.col("n")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.col("empty") == 1, F.col("n")).otherwise(0)).alias("empties"),
         F.count("digest").alias("distinct_values"),
     )
+    # An empty export has a row for every field, too.
+    fields = flat.sparkSession.createDataFrame([(c,) for c in string_cols], "field string")
+    strings = fields.join(found, "field", "left").na.fill(0)
     score = flat.agg(
         F.lit("_score").alias("field"),
         F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("_score").isNull(), 1).otherwise(0)).alias("nulls"),
+        F.count_if(F.col("_score").isNull()).alias("nulls"),
         F.lit(0).cast("long").alias("empties"),
         F.countDistinct("_score").alias("distinct_values"),
     )

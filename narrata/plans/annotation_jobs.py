@@ -67,9 +67,7 @@ def validate_lexicons(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_bigrams_per_category(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The most frequent lemma pairs of each product category."""
     p = ComplaintProject(spark, data_dir)
-    pairs = p.annotated().select(KEY, F.explode("bigrams").alias("bigram")).join(
-        p.corpus().select(KEY, "category"), KEY
-    )
+    pairs = p.annotated().select("category", F.explode("bigrams").alias("bigram"))
     counts = pairs.groupBy("category", "bigram").agg(F.count(F.lit(1)).alias("occurrences"))
     top = top_n_per_group(counts, ["category"], [F.desc("occurrences"), F.asc("bigram")], n)
     return top.select("category", F.col("rank").cast("int").alias("rank"), "bigram", "occurrences")

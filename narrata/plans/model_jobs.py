@@ -10,7 +10,7 @@ from narrata.operators import scoring as sc
 from narrata.operators import zeroshot as zs
 from narrata.operators.corpus import raw_narratives
 from narrata.plans.project import KEY, ComplaintProject
-from narrata.sources.tables import read_table, table_path
+from narrata.sources.tables import find_table, read_table, table_path
 from narrata.streaming import requests as rs
 from narrata.streaming.sinks import read_sink
 from narrata.workspace import Workspace
@@ -21,7 +21,7 @@ def _complaint_scores(spark: SparkSession, data_dir: str, scorer: zs.Scorer, mod
     labels = zs.candidate_labels(p.table("zero_shot_labels"))
     ws = Workspace.for_inputs(
         spark,
-        [table_path(data_dir, t) for t in ("complaint_records", "zero_shot_labels")],
+        [find_table(spark, data_dir, t) for t in ("complaint_records", "zero_shot_labels")],
         {"zero_shot_model": model_name},
     )
     # Scores are written once, so each complaint meets the model once.
@@ -64,7 +64,9 @@ def _generation_log(spark, data_dir, model, model_name, budget) -> tuple[DataFra
         spark, [table_path(data_dir, "generation_themes")], {"text_model": model_name, "budget": budget}
     )
     plan = gen.generation_plan(themes, budget)
-    log = ws.table("generation_log", lambda: gen.run_generation(plan, model, ws.path("journal")))
+    # Answers stay valid for other budgets and newer code, so their journal is the model's.
+    journal = Workspace.for_stream(spark, "text_model_calls", "generation_themes", model_name).root
+    log = ws.table("generation_log", lambda: gen.run_generation(plan, model, journal))
     return log, ws
 
 

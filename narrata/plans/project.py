@@ -21,7 +21,6 @@ from pyspark.ml.clustering import LocalLDAModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from narrata.functions import text as tx
 from narrata.operators import classify as clf
 from narrata.operators import features as fx
 from narrata.operators import topics as tp
@@ -29,7 +28,7 @@ from narrata.operators.annotate import Lexicons, annotate
 from narrata.operators.corpus import build_corpus
 from narrata.operators.sizing import spread_small_input
 from narrata.sources.records import flatten_records
-from narrata.sources.tables import read_table, table_path
+from narrata.sources.tables import find_table, read_table
 from narrata.workspace import Workspace
 
 TRAINING_INPUTS = ["complaint_records", "stop_words", "lemma_forms", "pos_lexicon"]
@@ -60,7 +59,7 @@ class ComplaintProject:
         self._fit_partitions = fit_partitions
         params = {"fit_partitions": fit_partitions, "version": 1}
         self.ws = Workspace.for_inputs(
-            spark, [table_path(self.data_dir, t) for t in TRAINING_INPUTS], params, workspace_root
+            spark, [find_table(spark, self.data_dir, t) for t in TRAINING_INPUTS], params, workspace_root
         )
 
     @property
@@ -108,19 +107,25 @@ class ComplaintProject:
         # Annotating the corpus plan (not the written table) reuses its
         # partitioning by complaint id, so regrouping tokens adds no shuffle.
         return self.ws.table(
-            "annotated", lambda: annotate(build_corpus(self.spread_records()), self.lexicons, key=KEY)
+            "annotated",
+            lambda: annotate(build_corpus(self.spread_records()), self.lexicons, key=KEY, keep=["category"]),
         )
 
     # Features --------------------------------------------------------------
 
-    def doc_terms(self) -> DataFrame:
-        return self.ws.table("doc_terms", lambda: fx.doc_term_counts(self.annotated(), KEY))
-
     def vocabulary(self) -> DataFrame:
-        return self.ws.table("vocabulary", lambda: fx.fit_vocabulary(self.doc_terms(), self.n_docs))
+        return self.ws.table("vocabulary", lambda: fx.fit_vocabulary(self.annotated(), self.n_docs))
 
     def tfidf(self) -> DataFrame:
-        return self.ws.table("tfidf", lambda: fx.tfidf_long(self.doc_terms(), self.vocabulary(), KEY))
+        """``(complaint_id, category, term_id, term, tf, tfidf)``, taken from the written vectors."""
+
+        def build() -> DataFrame:
+            self.features()
+            stored = f"{KEY} string, category string, tf {fx.STORED_VECTOR}, tfidf {fx.STORED_VECTOR}"
+            vectors = self.spark.read.schema(stored).parquet(self.ws.path("features"))
+            return fx.vector_terms(vectors, self.vocabulary(), [KEY, "category"])
+
+        return self.ws.table("tfidf", build)
 
     @cached_property
     def vectorizer(self) -> PipelineModel:
@@ -131,10 +136,10 @@ class ComplaintProject:
         )
 
     def features(self) -> DataFrame:
-        """``(complaint_id, tf, tfidf)`` sparse vectors for every corpus document."""
+        """``(complaint_id, category, tf, tfidf)`` with sparse vectors for every corpus document."""
         return self.ws.table(
             "features",
-            lambda: self.vectorizer.transform(self.annotated().select(KEY, "all_tokens")).select(KEY, "tf", "tfidf"),
+            lambda: self.vectorizer.transform(self.annotated().select(KEY, "category", "all_tokens")).drop("all_tokens"),
         )
 
     @cached_property
@@ -185,51 +190,46 @@ class ComplaintProject:
         """Features with the dominant topic as label and the key-hash split side."""
         feats = self.features().select(KEY, "tfidf")
         labels = self.topics().select(KEY, F.col("topic").cast("double").alias("label"))
-        return clf.with_split(feats.join(labels, KEY), KEY)
+        return self.ws.table("labelled", lambda: clf.with_split(feats.join(labels, KEY), KEY))
+
+    def fit_classifiers(self) -> None:
+        """Fit the classifiers that the workspace lacks, all on one layout of the training side."""
+        missing = [name for name in clf.MODEL_NAMES if not self.ws.has(f"models/{name}")]
+        if not missing:
+            return
+        train = self.labelled().where(F.col("side") == "train").select(KEY, "tfidf", "label")
+        laid_out = tp.fit_layout(train, KEY, self.fit_partitions)
+        try:
+            for name in missing:
+                estimator = clf.estimators()[name]
+                self.ws.artefact(
+                    f"models/{name}", lambda path, e=estimator: e.fit(laid_out).write().save(path), MODEL_CLASSES[name].load
+                )
+        finally:
+            laid_out.unpersist()
 
     def classifier(self, name: str):
-        def build(path: str) -> None:
-            train = self.labelled().where(F.col("side") == "train").select(KEY, "tfidf", "label")
-            clf.fit_classifier(name, train, KEY, self.fit_partitions).write().save(path)
-
-        return self.ws.artefact(f"models/{name}", build, MODEL_CLASSES[name].load)
+        self.fit_classifiers()
+        return MODEL_CLASSES[name].load(self.ws.path(f"models/{name}"))
 
     def test_predictions(self) -> DataFrame:
         """``(model, complaint_id, label, prediction)`` for every model and test document."""
 
         def build() -> DataFrame:
+            # All models predict in one pass over the test side, each into columns of its own.
             test = self.labelled().where(F.col("side") == "test").select(KEY, "tfidf", "label")
-            parts = []
+            votes = []
             for name in clf.MODEL_NAMES:
-                pred = self.classifier(name).transform(test)
-                parts.append(
-                    pred.select(
-                        F.lit(name).alias("model"),
-                        KEY,
-                        F.col("label").cast("int").alias("label"),
-                        F.col("prediction").cast("int").alias("prediction"),
-                    )
-                )
-            out = parts[0]
-            for p in parts[1:]:
-                out = out.unionByName(p)
-            return out
+                model = self.classifier(name)
+                own = {model.predictionCol: name, model.probabilityCol: f"{name}_p", model.rawPredictionCol: f"{name}_raw"}
+                test = model.copy(own).transform(test)
+                votes.append(F.struct(F.lit(name).alias("model"), F.col(name).cast("int").alias("prediction")))
+            return test.select(KEY, F.col("label").cast("int").alias("label"), F.inline(F.array(*votes))).select(
+                "model", KEY, "label", "prediction"
+            )
 
         return self.ws.table("test_predictions", build)
 
-    # Preparing new text ----------------------------------------------------
-
-    def prepare_texts(self, df: DataFrame, key: str, text_col: str) -> DataFrame:
-        """Clean, unmask, annotate and vectorise ``df[text_col]`` like the corpus."""
-        return prepare_texts(df, key, text_col, self.lexicons, self.vectorizer)
-
-
-def prepare_texts(df: DataFrame, key: str, text_col: str, lexicons: Lexicons, vectorizer: PipelineModel) -> DataFrame:
-    """``(key, n_tokens, lemmas, bigrams, tags, selected, all_tokens, tf, tfidf)`` for new texts."""
-    cleaned = df.select(key, tx.prepare_text(F.col(text_col)).alias("text"))
-    annotated = annotate(cleaned, lexicons, key=key)
-    return vectorizer.transform(annotated)
-
 
 def project_bundle(project: ComplaintProject):
     """The saved bundle of preparation, classifiers and topic model, fitted once."""

@@ -91,11 +91,6 @@ def flatten_records(records: DataFrame, extra: list[str] | None = None) -> DataF
     return records.select(*cols, *(extra or []))
 
 
-def write_flat_table(flat: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with the flat table as Parquet."""
-    flat.write.mode("overwrite").parquet(path)
-
-
 def row_fingerprint(columns: list[str]) -> Column:
     """A 256-bit digest of a row's values that tells nulls from empty strings.
 

@@ -20,7 +20,7 @@ def corpus(spark, docs):
 def test_vocabulary_and_weights(spark):
     docs = corpus(spark, ["z a a b", "z a b", "z a c", "z b d"])
     counts = fx.doc_term_counts(docs)
-    vocab = fx.fit_vocabulary(counts, 4)
+    vocab = fx.fit_vocabulary(docs, 4)
     rows = vocab.orderBy("term_id").collect()
     assert [r["term"] for r in rows] == ["a", "b"]
     assert all(abs(r["idf"] - math.log(5 / 4)) < 1e-12 for r in rows)
@@ -30,22 +30,31 @@ def test_vocabulary_and_weights(spark):
     assert abs(vec[0] - 0.446287) < 1e-6 and abs(vec[1] - 0.223144) < 1e-6
 
 
+def test_weights_from_written_vectors(spark, scratch):
+    docs = corpus(spark, ["z a a b", "z a b", "z a c", "z b d", "z"])
+    vocab = fx.fit_vocabulary(docs, 5)
+    fx.vectorizer(vocab).transform(docs).write.parquet(f"{scratch}/vectors")
+    stored = f"complaint_id string, tf {fx.STORED_VECTOR}, tfidf {fx.STORED_VECTOR}"
+    terms = fx.vector_terms(spark.read.schema(stored).parquet(f"{scratch}/vectors"), vocab, ["complaint_id"])
+    assert sorted(map(tuple, terms.collect())) == sorted(map(tuple, fx.tfidf_long(fx.doc_term_counts(docs), vocab).collect()))
+
+
 def test_vocabulary_matches_countvectorizer_terms(spark):
     import random
 
     rng = random.Random(7)
     words = [f"w{i}" for i in range(60)]
     docs = corpus(spark, [" ".join(rng.choice(words[: 10 + i % 50]) for _ in range(30)) for i in range(120)])
-    ours = {r["term"] for r in fx.fit_vocabulary(fx.doc_term_counts(docs), 120).collect()}
+    ours = {r["term"] for r in fx.fit_vocabulary(docs, 120).collect()}
     cv = CountVectorizer(inputCol="all_tokens", outputCol="v", minDF=3.0, maxDF=0.95).fit(docs)
     assert ours == set(cv.vocabulary)
 
 
 def test_ranking_breaks_ties_by_term(spark):
     docs = corpus(spark, ["b a", "a b", "b a c", "c a b", "c"])
-    vocab = fx.fit_vocabulary(fx.doc_term_counts(docs), 5, min_df=1, max_df_fraction=1.0)
+    vocab = fx.fit_vocabulary(docs, 5, min_df=1, max_df_fraction=1.0)
     assert [r["term"] for r in vocab.orderBy("term_id").collect()] == ["a", "b", "c"]
-    capped = fx.fit_vocabulary(fx.doc_term_counts(docs), 5, min_df=1, max_df_fraction=1.0, max_terms=2)
+    capped = fx.fit_vocabulary(docs, 5, min_df=1, max_df_fraction=1.0, max_terms=2)
     assert capped.count() == 2
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from narrata.operators.profiling import field_profile
 from narrata.plans import (
     annotation_jobs,
     classifier_jobs,
@@ -16,6 +17,7 @@ from narrata.plans import (
     topic_jobs,
 )
 from narrata.plans.project import ComplaintProject
+from narrata.sources.records import FLAT_COLUMNS, FLAT_SCHEMA
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -120,6 +122,18 @@ def test_json_records_read_like_parquet(spark, data_root, scratch):
     assert sorted(map(tuple, parquet.collect()), key=repr) == sorted(map(tuple, from_json.collect()), key=repr)
 
 
+def test_jobs_take_json_exports(spark, data_root, scratch):
+    spark.read.parquet(f"{data_root}/sf0.001/complaint_records.parquet").write.json(f"{scratch}/complaint_records.json")
+    expected = corpus_jobs.build_complaint_corpus(spark, f"{data_root}/sf0.001").collect()
+    assert sorted(corpus_jobs.build_complaint_corpus(spark, f"{scratch}").collect()) == sorted(expected)
+
+
+def test_profile_of_an_empty_export_has_all_fields(spark):
+    profile = field_profile(spark.createDataFrame([], FLAT_SCHEMA)).collect()
+    assert sorted(r["field"] for r in profile) == sorted(FLAT_COLUMNS)
+    assert {tuple(r)[1:] for r in profile} == {(0, 0, 0, 0)}
+
+
 def test_upsert_replaces_revisions_and_adds_new_ids(spark):
     from narrata.operators.profiling import upsert_records
 

@@ -52,6 +52,18 @@ def test_journal_prevents_repeated_calls(spark, scratch):
     assert calls.value == 6
 
 
+def test_journal_serves_larger_budgets(spark, scratch):
+    calls = spark.sparkContext.accumulator(0)
+
+    def model(prompt, request):
+        calls.add(1)
+        return f"reply {request['sample_idx']}"
+
+    for budget in (4, 10):
+        assert gen.run_generation(gen.generation_plan(themes(spark, 2), budget), model, f"{scratch}/j").count() == budget
+    assert calls.value == 10
+
+
 def test_payload_bytes_and_chunks(spark):
     log = spark.createDataFrame(
         [(0, "é", i, "p", "😀", "ok") for i in range(1, 4)] + [(1, "é", i, "p", "😀", "ok") for i in range(1, 4)],

@@ -26,8 +26,7 @@ def test_planted_topics_are_recovered(spark):
         for d in range(100):
             rows.append((f"{s}-{d:03d}", [rng.choice(words) for _ in range(50)], s))
     docs = spark.createDataFrame(rows, "complaint_id string, all_tokens array<string>, planted int")
-    counts = fx.doc_term_counts(docs)
-    vocab = fx.fit_vocabulary(counts, len(rows), min_df=3, max_df_fraction=0.95)
+    vocab = fx.fit_vocabulary(docs, len(rows), min_df=3, max_df_fraction=0.95)
     feats = fx.vectorizer(vocab).transform(docs)
     model = tp.fit_lda(feats, tp.LdaSettings(), "tfidf", "complaint_id", 4)
     mix = tp.topic_mixtures(model, feats, "complaint_id", "tfidf").join(docs.select("complaint_id", "planted"), "complaint_id")

@@ -12,6 +12,8 @@ a softmax over the labels, so scores sum to 1 and the winner scores at least
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Callable
 
 import numpy as np
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from narrata.functions.text import truncate_chars
+from narrata.operators.journal import CallJournal
 from narrata.operators.tasks import ship_by_value
 
 Scorer = Callable[[list, list], np.ndarray]
@@ -73,6 +76,51 @@ def label_scores(
     return cut.mapInPandas(run, f"{key} {key_type}, scores array<double>")
 
 
+def journaled_label_scores(
+    df: DataFrame,
+    key: str,
+    text_col: str,
+    labels: list[tuple[int, str]],
+    scorer: Scorer,
+    journal_root: str,
+    max_chars: int = 512,
+    batch_size: int = 64,
+    group_rows: int = 1024,
+) -> DataFrame:
+    """Like ``label_scores``, with every answer journaled before use.
+
+    Rows are dealt to groups of about ``group_rows`` by a hash of their key,
+    so a retried task or a rerun over the same rows finds its group's answers
+    under ``journal_root`` and calls the model only for texts without one.
+    """
+    ship_by_value()
+    key_type = df.schema[key].dataType.simpleString()
+    names = [name for _, name in labels]
+    groups = df.count() // group_rows + 1
+    journal = CallJournal(f"{journal_root}/{hashlib.sha256(json.dumps([names, groups]).encode()).hexdigest()[:24]}")
+
+    def run(group: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        folder = f"group={group[0]}"
+        known = journal.read(folder)
+        answers = {} if known.empty else dict(zip(known["text"], known["scores"]))
+        texts = pdf["_text"].fillna("")
+        missing = [t for t in texts.unique() if t not in answers]
+        for start in range(0, len(missing), batch_size):
+            part = missing[start : start + batch_size]
+            raw = np.asarray(scorer(part, list(names)), dtype="float64").reshape(len(part), len(names))
+            scores = list(softmax_rows(raw))
+            journal.write(folder, pd.DataFrame({"text": part, "scores": scores}))
+            answers.update(zip(part, scores))
+        return pd.DataFrame({key: pdf[key].values, "scores": [answers[t] for t in texts]})
+
+    cut = df.select(
+        key,
+        truncate_chars(F.col(text_col), max_chars).alias("_text"),
+        F.pmod(F.xxhash64(key), F.lit(groups)).alias("_group"),
+    )
+    return cut.groupBy("_group").applyInPandas(run, f"{key} {key_type}, scores array<double>")
+
+
 def best_label(scores: DataFrame, key: str, labels: list[tuple[int, str]]) -> DataFrame:
     """``(key, label, score)``: the top label, the earlier one on ties."""
     best = F.array_position(F.col("scores"), F.array_max("scores")) - 1

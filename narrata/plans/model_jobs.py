@@ -49,9 +49,10 @@ def stream_label_requests(spark: SparkSession, data_dir: str, scorer: zs.Scorer,
     source = table_path(data_dir, "scoring_requests")
     ws = Workspace.for_stream(spark, "zero_shot_requests", source, model_name)
 
-    def label(requests: DataFrame) -> DataFrame:
+    def label(requests: DataFrame, batch_id: int) -> DataFrame:
         scorable = sc.scorable_requests(requests, "request_id", "complaint_what_happened")
-        scores = zs.label_scores(scorable, "request_id", "complaint_what_happened", labels, scorer)
+        calls = ws.path(f"calls/batch_id={batch_id}")
+        scores = zs.journaled_label_scores(scorable, "request_id", "complaint_what_happened", labels, scorer, calls)
         return zs.best_label(scores, "request_id", labels)
 
     sink = rs.run_requests(rs.request_stream(spark, source), ws.root, label)

@@ -29,7 +29,7 @@ def _run_requests(
 ) -> str:
     source = table_path(data_dir, "scoring_requests")
     ws = Workspace.for_stream(spark, name, source, model)
-    return rs.run_requests(rs.request_stream(spark, source), ws.root, handle)
+    return rs.run_requests(rs.request_stream(spark, source), ws.root, lambda requests, _: handle(requests))
 
 
 def stream_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,9 +74,9 @@ def first_deliveries(batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
 
 
 def run_requests(
-    stream: DataFrame, folder: str, handle: Callable[[DataFrame], DataFrame], available_now: bool = True
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], DataFrame], available_now: bool = True
 ) -> str:
-    """Publish ``handle(requests)`` for every batch of new requests; returns the sink's path.
+    """Publish ``handle(requests, batch_id)`` for every batch of new requests; returns the sink's path.
 
     ``folder`` holds the stream's checkpoint, ledger and sink. Results are
     published before the ledger, so a stop between the two loses nothing.
@@ -86,7 +86,7 @@ def run_requests(
     def each(batch: DataFrame, batch_id: int) -> None:
         fresh = first_deliveries(batch, ledger, batch_id).persist()
         try:
-            publish_batch(handle(fresh), sink, batch_id)
+            publish_batch(handle(fresh, batch_id), sink, batch_id)
             days = fresh.select("request_id", F.to_date("received_at").alias("received_day"))
             publish_batch(days, ledger, batch_id, partition_by=["received_day"])
         finally:

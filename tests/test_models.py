@@ -99,3 +99,28 @@ def test_zero_shot_cuts_texts(spark):
     df = spark.createDataFrame([("a", "é" * 700)], "k string, t string")
     r = zs.label_scores(df, "k", "t", [(0, "long"), (1, "short")], scorer).first()
     assert r["scores"][0] == pytest.approx(0.5)
+
+
+def test_rerun_over_the_same_texts_calls_no_model(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def scorer(texts, names):
+        seen.add(len(texts))
+        return np.array([[float(len(t)), 1.0] for t in texts])
+
+    rows = [(i, f"text {'x' * (i % 50)} {i}") for i in range(300)] + [(300, None), (301, "")]
+    df = spark.createDataFrame(rows, "k bigint, t string")
+    labels = [(0, "long"), (1, "short")]
+
+    def journaled(rows):
+        scores = zs.journaled_label_scores(rows, "k", "t", labels, scorer, f"{scratch}/calls", group_rows=100)
+        return sorted((r["k"], tuple(r["scores"])) for r in scores.collect())
+
+    first = journaled(df.repartition(3))
+    calls = seen.value
+    # Null and empty texts are scored alike, at most once in each group.
+    assert 301 <= calls <= 302
+    assert journaled(df.repartition(7)) == first
+    assert seen.value == calls
+    plain = zs.label_scores(df, "k", "t", labels, scorer).collect()
+    assert sorted((r["k"], tuple(r["scores"])) for r in plain) == first

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from narrata.plans import stream_jobs
+from narrata.plans import model_jobs, stream_jobs
 from narrata.streaming import requests as rs
 from narrata.streaming.sinks import publish_batch, read_sink
 
@@ -47,3 +48,23 @@ def test_batches_publish_once(spark, scratch):
     assert not publish_batch(df, f"{scratch}/s", 0)
     assert read_sink(spark, f"{scratch}/s", "id bigint").count() == 5
     assert read_sink(spark, f"{scratch}/missing", "id bigint").count() == 0
+
+
+def test_arriving_requests_are_labelled_once(spark, scratch):
+    labels = spark.createDataFrame([(0, "loan"), (1, "card")], "label_id int, label string")
+    labels.coalesce(1).write.parquet(f"{scratch}/zero_shot_labels.parquet")
+    seen = spark.sparkContext.accumulator(0)
+
+    def scorer(texts, names):
+        # Made-up scores: the label that the text names wins.
+        seen.add(len(texts))
+        return [[float(n in t) for n in names] for t in texts]
+
+    for turn, texts in enumerate([["my loan", "my card"], ["my card again", "my loan"]]):
+        day = datetime(2024, 1, 1)
+        rows = spark.createDataFrame([(2 * turn + i, day, day, "web", t) for i, t in enumerate(texts)], rs.REQUEST_SCHEMA)
+        rows.union(rows).coalesce(1).write.mode("append").parquet(f"{scratch}/scoring_requests.parquet")
+        result = model_jobs.stream_label_requests(spark, scratch, scorer, "made-up scores").collect()
+        assert seen.value == 2 * (turn + 1)
+    assert {r.request_id: r.label for r in result} == {0: "loan", 1: "card", 2: "card", 3: "loan"}
+    assert len(result) == 4

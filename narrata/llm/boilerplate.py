@@ -1,10 +1,10 @@
 """Removal of lines that many sites share, by HyperLogLog sketches.
 
 Menus, notices and slogans stand on many sites, in documents that have nothing
-else in common. For each line, mergeable sketches count the sites that have it
-and the surroundings in which it stands. Lines near the threshold are counted
-exactly. Copies of one document share all their lines, but in one
-surrounding, so they are left for near-duplicate removal.
+else in common. For each line, a mergeable sketch counts the sites that have
+it; lines near the threshold are counted exactly. Copies of one document share
+all their lines, so equal and nearly equal documents count as one, and are
+left for near-duplicate removal.
 """
 
 from __future__ import annotations
@@ -14,30 +14,29 @@ from pyspark.sql import functions as F
 
 from narrata.llm.scratch import saved
 
-# Sites, and unlike surroundings, from which a line is boilerplate.
+# Sites, and unlike documents, from which a line is boilerplate.
 MIN_SITES = 10
-# Of the documents that hold a boilerplate line, one in so many at least has surroundings of its own.
-MOST_ALIKE = 4
 # Shorter lines, in words, come about by chance.
 MIN_WORDS = 4
-# Standard error of the sketches, and how many of it around a threshold call for exact counts.
+# Standard error of the sketch, and how many of it around a threshold call for exact counts.
 ERROR, NEAR = 0.1, 3
+# Letters at either end of a line by which an edited copy of it is known.
+END = 16
 
 
 def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_words: int) -> DataFrame:
-    """One row for each different line of a document: its hash, the site and a hash of its surroundings.
-
-    The surroundings of a line are the smallest hash of the document's other
-    lines. Documents that are near copies mostly agree in it, others don't.
-    """
+    """One row for each different line of a document: its hash, those of its ends, the site and a hash of all lines."""
     long = F.filter(F.split(F.col(text_col).cast("string"), "\n"), lambda line: line.rlike(_at_least(min_words)))
+    hashes = F.transform(
+        F.array_distinct(long),
+        lambda line: F.struct(
+            F.xxhash64(line).alias("line"), F.xxhash64(F.left(line, F.lit(END))).alias("head"), F.xxhash64(F.right(line, F.lit(END))).alias("tail")
+        ),
+    )
     return (
-        docs.select(
-            F.col(id_col).alias("id"), F.col(site_col).alias("site"),
-            F.sort_array(F.array_distinct(F.transform(long, lambda line: F.xxhash64(line)))).alias("lines"),
-        )
-        .select("id", "site", F.slice("lines", 1, 2).alias("low"), F.explode("lines").alias("line"))
-        .select("id", "site", "line", F.expr("if(get(low, 0) = line, get(low, 1), get(low, 0))").alias("around"))
+        docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), hashes.alias("lines"))
+        .select("id", "site", F.xxhash64("lines").alias("document"), F.explode("lines").alias("l"))
+        .select("id", "site", "document", "l.*")
     )
 
 
@@ -46,6 +45,29 @@ def _at_least(words: int) -> str:
     return rf"^\s*+(?:\S++\s++){{{words - 1}}}\S"
 
 
+def _unlike_documents(lines: DataFrame, wide: DataFrame) -> DataFrame:
+    """For each line of ``wide`` that is ``shared``, the number of documents that are no copies of each other.
+
+    Documents are told apart by their own lines, those that neither begin nor
+    end like a line of ``wide``. A copy of a widely copied document has none,
+    even if it was edited: such documents are one if their lowest shared line
+    is the same.
+    """
+    own = F.when(F.col("begins").isNull() & F.col("ends").isNull(), F.col("line"))
+    return (
+        lines.where("site IS NOT NULL")
+        .join(wide.select("head", F.lit(1).alias("begins")).distinct(), "head", "left")
+        .join(wide.select("tail", F.lit(1).alias("ends")).distinct(), "tail", "left")
+        .join(wide.where("shared").select("line", F.col("line").alias("common")), "line", "left")
+        .groupBy("document")
+        .agg(F.min(own).alias("low"), F.max(own).alias("high"), F.min("common").alias("first"), F.collect_set("common").alias("common"))
+        .select(F.when(F.col("low").isNull(), F.xxhash64("first")).otherwise(F.xxhash64("low", "high")).alias("kind"), F.explode("common").alias("line"))
+        .distinct()
+        .groupBy("line")
+        .agg(F.count(F.lit(1)).alias("unlike"))
+    )
+
+
 def boilerplate_lines(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -54,32 +76,35 @@ def boilerplate_lines(
     min_sites: int = MIN_SITES,
     min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Hashes of boilerplate lines: ``line``, ``documents``, ``sites`` and ``surroundings``.
+    """Hashes of boilerplate lines: ``line``, ``documents``, ``sites`` and ``unlike``, the documents without copies.
 
-    The last two are estimates where they are far from the threshold. Null
-    sites and null texts don't count; a document's repeats of a line count once.
+    ``sites`` is an estimate where it is far from the threshold. Null sites
+    and null texts don't count; a document's repeats of a line count once.
     """
     lines = _lines(docs, id_col, text_col, site_col, min_words)
     sketched = lines.groupBy("line").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.approx_count_distinct("site", ERROR).alias("sites"),
-        F.approx_count_distinct("around", ERROR).alias("surroundings"),
-    )
-    needed = F.greatest(F.lit(min_sites), F.col("documents") / MOST_ALIKE)
-    below, above = 1 - NEAR * ERROR, 1 + NEAR * ERROR
-    possible = saved(
-        sketched.where((F.col("documents") >= min_sites) & (F.col("sites") >= min_sites * below) & (F.col("surroundings") >= needed * below))
-        .withColumn("clear", (F.col("sites") >= min_sites * above) & (F.col("surroundings") >= needed * above))
+        F.first("head").alias("head"), F.first("tail").alias("tail"),
+        F.count(F.lit(1)).alias("documents"), F.approx_count_distinct("site", ERROR).alias("sites"),
     )
+    # Edits thin out the lines of a copied document, so lines on half as many sites tell copies too.
+    possible = saved(sketched.where((F.col("documents") * 2 >= min_sites) & (F.col("sites") * 2 >= min_sites * (1 - NEAR * ERROR))))
+    unclear = (F.col("sites") >= min_sites * (1 - NEAR * ERROR)) & (F.col("sites") < min_sites * (1 + NEAR * ERROR))
     exact = (
-        lines.join(possible.where("NOT clear").select("line"), "line")
-        .groupBy("line", "site", "around")
-        .agg(F.count(F.lit(1)).alias("documents"))
+        lines.join(possible.where(unclear).select("line"), "line")
+        .where("site IS NOT NULL")
+        .select("line", "site")
+        .distinct()
         .groupBy("line")
-        .agg(F.sum("documents").alias("documents"), F.countDistinct("site").alias("sites"), F.countDistinct("around").alias("surroundings"))
-        .where((F.col("sites") >= min_sites) & (F.col("surroundings") >= needed))
+        .agg(F.count(F.lit(1)).alias("exact"))
+    )
+    wide = saved(
+        possible.join(exact, "line", "left").withColumn("sites", F.coalesce("exact", "sites")).drop("exact")
+        .withColumn("shared", F.col("sites") >= min_sites)
+    )
+    return (
+        wide.where("shared").join(_unlike_documents(lines, wide).where(F.col("unlike") >= min_sites), "line")
+        .select("line", "documents", "sites", "unlike")
     )
-    return possible.where("clear").drop("clear").unionByName(exact)
 
 
 def remove_boilerplate(

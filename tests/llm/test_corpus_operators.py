@@ -260,6 +260,23 @@ def test_boilerplate_goes_and_copies_stay(spark):
     assert cleaned[200].text is None and cleaned[201].text == "" and cleaned[None].text == ""
 
 
+def test_boilerplate_beside_copies_and_in_blocks(spark):
+    """A notice goes however often one page with it is copied, and so do shared lines that stand together."""
+    rng = random.Random(9)
+    line = lambda: " ".join(words(rng, 9))
+    notice, block, page, article = line(), [line() for _ in range(20)], [line() for _ in range(5)], [line() for _ in range(8)]
+    rows = [(i, "\n".join([notice, line(), line()]), f"site{i % 15}") for i in range(40)]
+    rows += [(100 + i, "\n".join([notice, *page]), f"site{i % 15}") for i in range(400)]
+    rows += [(600 + i, "\n".join([*block, line()]), f"site{i % 12}") for i in range(24)]
+    for i in range(200):
+        edited = [text.split() for text in article]
+        edited[i % 8][i % 9] = f"x{i}"
+        rows.append((700 + i, "\n".join(map(" ".join, edited)), f"site{i % 15}"))
+    cleaned = {r.doc_id: r for r in boilerplate.remove_boilerplate(spark.createDataFrame(texts(rows), DOCS)).collect()}
+    expected = lambda i: 1 if i < 600 else 20 if i < 700 else 0
+    assert {i: cleaned[i].lines_removed for i, *_ in rows} == {i: expected(i) for i, *_ in rows}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates.near_duplicates(docs).count() == 0

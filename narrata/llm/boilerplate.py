@@ -16,19 +16,17 @@ from narrata.llm.scratch import saved
 
 # Sites, and unlike documents, from which a line is boilerplate.
 MIN_SITES = 10
-# Shorter lines, in words, come about by chance.
-MIN_WORDS = 4
 # Standard error of the sketch, and how many of it around a threshold call for exact counts.
 ERROR, NEAR = 0.1, 3
 # Letters at either end of a line by which an edited copy of it is known.
 END = 16
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_words: int) -> DataFrame:
+def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
     """One row for each different line of a document: its hash, those of its ends, the site and a hash of all lines."""
-    long = F.filter(F.split(F.col(text_col).cast("string"), "\n"), lambda line: line.rlike(_at_least(min_words)))
+    full = F.filter(F.split(F.col(text_col).cast("string"), "\n"), lambda line: line.rlike(r"\S"))
     hashes = F.transform(
-        F.array_distinct(long),
+        F.array_distinct(full),
         lambda line: F.struct(
             F.xxhash64(line).alias("line"), F.xxhash64(F.left(line, F.lit(END))).alias("head"), F.xxhash64(F.right(line, F.lit(END))).alias("tail")
         ),
@@ -40,11 +38,6 @@ def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str, min_words
     )
 
 
-def _at_least(words: int) -> str:
-    """Pattern of lines with so many words or more."""
-    return rf"^\s*+(?:\S++\s++){{{words - 1}}}\S"
-
-
 def _unlike_documents(lines: DataFrame, wide: DataFrame) -> DataFrame:
     """For each line of ``wide`` that is ``shared``, the number of documents that are no copies of each other.
 
@@ -74,14 +67,13 @@ def boilerplate_lines(
     text_col: str = "text",
     site_col: str = "source",
     min_sites: int = MIN_SITES,
-    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """Hashes of boilerplate lines: ``line``, ``documents``, ``sites`` and ``unlike``, the documents without copies.
 
-    ``sites`` is an estimate where it is far from the threshold. Null sites
-    and null texts don't count; a document's repeats of a line count once.
+    ``sites`` is an estimate where it is far from the threshold. Null sites,
+    null texts and blank lines don't count; a document's repeats of a line count once.
     """
-    lines = _lines(docs, id_col, text_col, site_col, min_words)
+    lines = saved(_lines(docs, id_col, text_col, site_col).drop("id"))
     sketched = lines.groupBy("line").agg(
         F.first("head").alias("head"), F.first("tail").alias("tail"),
         F.count(F.lit(1)).alias("documents"), F.approx_count_distinct("site", ERROR).alias("sites"),
@@ -113,7 +105,6 @@ def remove_boilerplate(
     text_col: str = "text",
     site_col: str = "source",
     min_sites: int = MIN_SITES,
-    min_words: int = MIN_WORDS,
     removed_col: str = "lines_removed",
 ) -> DataFrame:
     """Take boilerplate lines out of all texts; adds ``removed_col``, the number of lines taken out.
@@ -123,9 +114,9 @@ def remove_boilerplate(
     but boilerplate becomes empty. Rows that repeat an id, or have none, are
     each cleaned of the lines found in any of them.
     """
-    found = saved(boilerplate_lines(docs, id_col, text_col, site_col, min_sites, min_words).select("line"))
+    found = saved(boilerplate_lines(docs, id_col, text_col, site_col, min_sites).select("line"))
     hits = (
-        _lines(docs, id_col, text_col, site_col, min_words)
+        _lines(docs, id_col, text_col, site_col)
         .join(found, "line")
         .groupBy(F.col("id").alias("_id"))
         .agg(F.collect_set("line").alias("_drop"))

@@ -277,6 +277,14 @@ def test_boilerplate_beside_copies_and_in_blocks(spark):
     assert {i: cleaned[i].lines_removed for i, *_ in rows} == {i: expected(i) for i, *_ in rows}
 
 
+def test_short_boilerplate_goes(spark):
+    """Menu words and lines without spaces count like any other line; blank lines stay."""
+    rng = random.Random(10)
+    rows = [(i, "\n".join(["Sign in", "", "著作権所有", " ".join(words(rng, 9))]), f"site{i % 12}") for i in range(36)]
+    cleaned = {r.doc_id: r.text for r in boilerplate.remove_boilerplate(spark.createDataFrame(texts(rows), DOCS)).collect()}
+    assert cleaned == {i: "\n" + text.split("\n")[3] for i, text, _ in rows}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates.near_duplicates(docs).count() == 0

@@ -1,9 +1,9 @@
 """Benchmark passages in documents, found by q-gram lemma filtering.
 
-Benchmark items are cut into overlapping passages. A text that holds a
-passage with k edits shares all but q * k of its q-grams with it, close to one
-diagonal. So q-grams are counted in overlapping bands of diagonals, and only
-bands that reach the count are verified by an alignment within the band.
+A passage is any stretch of a benchmark item of a set length. A text that
+holds a passage with k edits shares all but q * k of its q-grams with it, close
+to one diagonal. So q-grams are counted in overlapping bands of diagonals, and
+only passages that reach the count are verified by an alignment in the band.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from narrata.llm.slices import mix, raw_bytes, text_slices
 
 # Letters in a q-gram; eight bytes are one 64-bit number.
 Q = 8
-# Letters in a passage, and between the beginnings of two. Shorter items are one passage.
-PASSAGE, STEP = 100, 50
+# Letters in a passage. Shorter items are one passage.
+PASSAGE = 100
 # Items with fewer letters are too short to tell a copy from chance, and aren't searched.
 SHORTEST = 40
 # Edits allowed for each letter of a passage.
@@ -28,6 +28,8 @@ EDIT_RATE = 0.05
 # Benchmark bytes searched for in one pass over the documents.
 BLOCK_BYTES = 1 << 20
 
+# Passages aligned at once.
+_TOGETHER = 2048
 _TABLE_BITS = 22
 # ASCII signs other than letters and digits become spaces; A to Z are lower-cased.
 _PLAIN = np.array([b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 32 for b in range(256)], np.uint8)
@@ -54,7 +56,7 @@ def grams(letters: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """The passages of some benchmark items, and an index from q-grams to their places in them."""
+    """The passages of some benchmark items, and an index from q-grams to their places in the items."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items: list[int] = []
@@ -63,11 +65,11 @@ class Passages:
             letters = plain(np.frombuffer(text.strip().encode(), np.uint8))[0] if text else np.zeros(0, np.uint8)
             if len(letters) < SHORTEST:
                 continue
-            last = max(0, len(letters) - PASSAGE)
-            for start in sorted({*range(0, last, STEP), last}):
-                self.items.append(item)
-                self.letters.append(letters[start : start + PASSAGE])
-        lengths = np.array([len(p) for p in self.letters], np.int64)
+            self.items.append(item)
+            self.letters.append(letters)
+        self.longest = max(map(len, self.letters), default=0)
+        lengths = np.array([min(len(p), PASSAGE) for p in self.letters], np.int64)
+        self.lengths = lengths
         self.edits = (lengths * EDIT_RATE).astype(np.int64)
         self.needed = lengths - Q + 1 - Q * self.edits
         found = [grams(p) for p in self.letters]
@@ -107,47 +109,65 @@ class Passages:
             low, high = np.searchsorted(self.grams, part), np.searchsorted(self.grams, part, side="right")
             counts = high - low
             hits = np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-            passage = self.owner[hits]
-            diagonal = np.repeat(np.arange(start, stop), counts) - self.place[hits] + PASSAGE
+            owner, place = self.owner[hits], self.place[hits]
+            diagonal = np.repeat(np.arange(start, stop), counts) - place + self.longest
             # Bands are twice the edits wide and overlap by the edits, so every alignment lies in one.
-            half = np.maximum(self.edits[passage], 1)
-            band = diagonal // half
-            keys = np.concatenate([passage << 40 | band, passage << 40 | np.maximum(band - 1, 0)])
-            # A q-gram that a passage repeats counts once for each of the text's letters.
-            bands, counted = np.unique(keys, return_counts=True)
-            for key in bands[counted >= self.needed[bands >> 40]].tolist():
-                which = key >> 40
-                width = max(int(self.edits[which]), 1)
-                first = (key & (1 << 40) - 1) * width - PASSAGE
-                if hit := align(self.letters[which], letters, first, first + 2 * width, int(self.edits[which])):
+            band = diagonal // np.maximum(self.edits[owner], 1)
+            keys = np.concatenate([owner << 40 | band, owner << 40 | np.maximum(band - 1, 0)])
+            order = np.argsort(keys, kind="stable")
+            bands, begins, counted = np.unique(keys[order], return_index=True, return_counts=True)
+            for i in np.flatnonzero(counted >= self.needed[bands >> 40]).tolist():
+                which = int(bands[i]) >> 40
+                places = place[order[begins[i] : begins[i] + counted[i]] % len(place)]
+                first = (int(bands[i]) & (1 << 40) - 1) * max(int(self.edits[which]), 1) - self.longest
+                if hit := self.verify(which, places, letters, first):
                     out.append((self.items[which], *hit))
         return out
 
+    def verify(self, which: int, places: np.ndarray, letters: np.ndarray, first: int) -> tuple[int, int, int] | None:
+        """Where ``letters`` hold passages of an item in the band from diagonal ``first``, and the most edits in one.
+
+        ``places`` are those of the item's q-grams that the band has.
+        """
+        item, length, most = self.letters[which], int(self.lengths[which]), int(self.edits[which])
+        present = np.zeros(len(item) + 1, np.int64)
+        present[places + 1] = 1
+        total = np.cumsum(present)
+        starts = np.flatnonzero(total[length - Q + 1 : len(item) - Q + 2] - total[: len(item) - length + 1] >= self.needed[which])
+        spans = []
+        for part in range(0, len(starts), _TOGETHER):
+            begin, end, edits = align(item, starts[part : part + _TOGETHER], length, letters, first, first + 2 * max(most, 1), most)
+            if len(begin):
+                spans.append((int(begin.min()), int(end.max()), int(edits.max())))
+        if not spans:
+            return None
+        begins, ends, edits = zip(*spans, strict=True)
+        return min(begins), max(ends), max(edits)
+
+
+def align(
+    item: np.ndarray, starts: np.ndarray, length: int, letters: np.ndarray, first: int, last: int, most: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Begin, end and edits of the item's passages that ``letters`` hold with at most ``most`` edits.
 
-def align(passage: np.ndarray, letters: np.ndarray, first: int, last: int, most: int) -> tuple[int, int, int] | None:
-    """Where ``letters`` hold ``passage`` with at most ``most`` edits on diagonals ``first`` to ``last``."""
-    low, high = max(first - most, 0), min(last + most + len(passage), len(letters))
-    exact = letters[low:high].tobytes().find(passage.tobytes())
-    if exact >= 0:
-        return low + exact, low + exact + len(passage), 0
-    # Cell d of a row is the cheapest alignment of the passage so far that ends on diagonal first - most + d.
+    Passages have ``length`` letters from ``starts``; diagonals go from ``first`` to ``last``.
+    """
+    # Cell d of a row is the cheapest alignment of a passage so far that ends on diagonal first - most + d.
     width = last - first + 2 * most + 1
-    shift = np.arange(width)
-    text = np.zeros(width + len(passage), np.uint8)
-    begin = first - most
-    source = np.arange(begin, begin + len(text))
-    inside = (source >= 0) & (source < len(letters))
-    text[inside] = letters[source[inside]]
-    row = np.zeros(width, np.int64)
-    for i, letter in enumerate(passage):
-        change = row + (text[i : i + width] != letter)
-        change[:-1] = np.minimum(change[:-1], row[1:] + 1)
-        row = np.minimum.accumulate(change - shift) + shift
-        if row.min() > most:
-            return None
-    best = int(row.argmin())
-    end = min(begin + best + len(passage), len(letters))
-    return max(end - len(passage), 0), end, int(row[best])
+    shift = np.arange(width, dtype=np.int16)
+    begin = starts + first - most
+    source = begin[:, None] + np.arange(width + length)
+    text = np.where((source >= 0) & (source < len(letters)), letters[np.clip(source, 0, len(letters) - 1)], 0)
+    passages = item[starts[:, None] + np.arange(length)]
+    row = np.zeros((len(starts), width), np.int16)
+    for i in range(length):
+        change = row + (text[:, i : i + width] != passages[:, i : i + 1])
+        change[:, :-1] = np.minimum(change[:, :-1], row[:, 1:] + 1)
+        row = np.minimum.accumulate(change - shift, axis=1) + shift
+    edits = row.min(axis=1)
+    end = np.minimum(begin + row.argmin(axis=1) + length, len(letters))
+    held = edits <= most
+    return np.maximum(end - length, 0)[held], end[held], edits[held]
 
 
 def _search(passages: Passages):
@@ -185,9 +205,9 @@ def find_passages(
     """Find benchmark items in whole texts; one row for each document row and item found in it.
 
     Returns the id column, the item column (a whole number), ``first_char``
-    and ``end_char`` (where the found passages begin and end in the text) and
-    ``edits`` (most edits in one of them). Case, punctuation and white space
-    don't count. A document is reported if it holds a passage of ``PASSAGE``
+    and ``end_char`` (where the found passages begin and end in the text, to
+    a few letters if they have edits) and ``edits`` (most edits in one of them). Case, punctuation and white space
+    don't count. A document is reported if it holds any passage of ``PASSAGE``
     letters, or a whole shorter item. Null, empty and very short texts and
     items match nothing, and so do items without an id. Repeated rows are
     reported each. Other columns are ignored.

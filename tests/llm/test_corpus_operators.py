@@ -135,6 +135,21 @@ def test_benchmark_passages_are_found_with_edits(spark):
     assert contamination.find_passages(frame, benchmark.limit(0)).count() == 0
 
 
+def test_every_stretch_of_an_item_is_found():
+    rng = random.Random(12)
+    item = " ".join(words(rng, 60))
+    passages = contamination.Passages([(7, item)])
+    around = " ".join(words(rng, 40))
+    for start in range(len(item) - 99):
+        text = f"{around} {item[start : start + 100]} {around}"
+        found = passages.search(contamination.plain(np.frombuffer(text.encode(), np.uint8))[0])
+        assert {hit[0] for hit in found} == {7}, start
+        # Passages that reach over the excerpt's ends by a few edits are found as well.
+        assert all(abs(hit[1] - len(around) - 1) <= 15 for hit in found)
+    short = f"{around} {item[30:110]} {around}"
+    assert not passages.search(contamination.plain(np.frombuffer(short.encode(), np.uint8))[0])
+
+
 def test_quality_is_learnt_from_labels(spark):
     rng = random.Random(3)
     rows, labels = [], []

@@ -21,7 +21,7 @@ from narrata.llm.slices import mix, raw_bytes, text_slices
 Q = 8
 # Letters in a passage. Shorter items are one passage.
 PASSAGE = 100
-# Items with fewer letters are too short to tell a copy from chance, and aren't searched.
+# Items with fewer letters are too short to tell an edited copy from chance, and are searched as they are.
 SHORTEST = 40
 # Edits allowed for each letter of a passage.
 EDIT_RATE = 0.05
@@ -55,18 +55,50 @@ def grams(letters: np.ndarray) -> np.ndarray:
     return four[:-4] | four[4:] << np.uint64(32)
 
 
+class ShortItems:
+    """Items that are searched letter by letter, between spaces; each has a space at both ends."""
+
+    def __init__(self, items: list[tuple[int, bytes]]) -> None:
+        # For each size of a first q-gram: those q-grams in order, the last ones, and the items.
+        self.sizes: dict[int, tuple[np.ndarray, np.ndarray, list[tuple[int, bytes]]]] = {}
+        for size in {min(len(text), Q) for _, text in items}:
+            own = sorted((int.from_bytes(text[:size], "little"), int.from_bytes(text[-size:], "little"), item, text) for item, text in items if min(len(text), Q) == size)
+            first, last = (np.array([row[i] for row in own], np.uint64) for i in (0, 1))
+            self.sizes[size] = first, last, [row[2:] for row in own]
+
+    def search(self, letters: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """(item, first letter, letter after the last, 0) for the first place of each item."""
+        if not self.sizes:
+            return []
+        padded = b" " + letters.tobytes() + b" "
+        found = grams(np.frombuffer(padded + bytes(Q - 1), np.uint8))
+        out = []
+        for size, (first, last, items) in self.sizes.items():
+            own = np.unique(found & np.uint64((1 << 8 * size) - 1))
+            for i in np.flatnonzero(np.isin(first, own) & np.isin(last, own)).tolist():
+                item, text = items[i]
+                if (at := padded.find(text)) >= 0:
+                    out.append((item, at, at + len(text) - 2, 0))
+        return out
+
+
 class Passages:
     """The passages of some benchmark items, and an index from q-grams to their places in the items."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         self.items: list[int] = []
         self.letters: list[np.ndarray] = []
+        short: list[tuple[int, bytes]] = []
         for item, text in items:
-            letters = plain(np.frombuffer(text.strip().encode(), np.uint8))[0] if text else np.zeros(0, np.uint8)
+            letters = plain(np.frombuffer(text.encode(), np.uint8))[0].tobytes().strip() if text else b""
             if len(letters) < SHORTEST:
+                if letters:
+                    short.append((item, b" " + letters + b" "))
                 continue
+            letters = np.frombuffer(letters, np.uint8)
             self.items.append(item)
             self.letters.append(letters)
+        self.short = ShortItems(short)
         self.longest = max(map(len, self.letters), default=0)
         lengths = np.array([min(len(p), PASSAGE) for p in self.letters], np.int64)
         self.lengths = lengths
@@ -103,8 +135,8 @@ class Passages:
     def search(self, letters: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(item, first letter, letter after the last, edits) for each passage found."""
         found = grams(letters)
-        out = []
-        for start, stop in self.regions(found) if len(found) else ():
+        out = self.short.search(letters)
+        for start, stop in self.regions(found) if len(found) and self.items else ():
             part = found[start:stop]
             low, high = np.searchsorted(self.grams, part), np.searchsorted(self.grams, part, side="right")
             counts = high - low
@@ -208,8 +240,9 @@ def find_passages(
     and ``end_char`` (where the found passages begin and end in the text, to
     a few letters if they have edits) and ``edits`` (most edits in one of them). Case, punctuation and white space
     don't count. A document is reported if it holds any passage of ``PASSAGE``
-    letters, or a whole shorter item. Null, empty and very short texts and
-    items match nothing, and so do items without an id. Repeated rows are
+    letters, or a whole shorter item; one of fewer than ``SHORTEST`` letters must
+    stand there without edits, as whole words. Null and empty texts and items
+    match nothing, and so do items without an id. Repeated rows are
     reported each. Other columns are ignored.
 
     The benchmark may have any size: it is searched in blocks of about
@@ -227,7 +260,7 @@ def find_passages(
     for block in range(blocks):
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
         passages = Passages([(row.item, row.text) for row in own])
-        if passages.items:
+        if passages.items or passages.short.sizes:
             found = found.unionByName(texts.mapInArrow(_search(passages), schema))
     return found.withColumnsRenamed({"id": id_col, "item": item_col})
 

@@ -150,6 +150,14 @@ def test_every_stretch_of_an_item_is_found():
     assert not passages.search(contamination.plain(np.frombuffer(short.encode(), np.uint8))[0])
 
 
+def test_short_items_are_found_as_whole_words():
+    passages = contamination.Passages([(1, "Who was Zeba Kelo?"), (2, "Ba?"), (3, "who was zeba"), (4, "?!"), (5, "x" * 39)])
+    found = lambda text: sorted(passages.search(contamination.plain(np.frombuffer(text.encode(), np.uint8))[0]))
+    assert found("Lo: who was  Zeba Kelo") == [(1, 3, 20, 0), (3, 3, 15, 0)]
+    assert found("ba") == [(2, 0, 2, 0)] and found("who was zebas kelo") == found("bab") == found("") == []
+    assert found("x" * 39) == [(5, 0, 39, 0)] and found("x" * 40) == []
+
+
 def test_quality_is_learnt_from_labels(spark):
     rng = random.Random(3)
     rows, labels = [], []

@@ -1,7 +1,7 @@
 """Secrets in texts: candidate strings, judged by a random forest.
 
-Long strings with digits are candidates. Most are harmless: numbers, hashes,
-identifiers. A random forest learns from labelled findings to tell them from
+Long strings are candidates, and so is whatever is assigned to a credential
+word. Most are harmless: numbers, hashes, identifiers. A random forest learns from labelled findings to tell them from
 secrets, by their own make-up, the path of the document and the words around.
 """
 
@@ -26,6 +26,11 @@ DICTIONARY = (
     "test text time token type update user value version your"
 ).split()
 SECRET_WORDS = "token|secret|password|passwd|pwd|api|key|auth|credential|bearer|private"
+# What stands before a value (1) and the value (3): up to the closing quote (2), or else to white space.
+ASSIGNED = (
+    rf"(?i)((?:{SECRET_WORDS})[\"'`]?\s{{0,9}}(?:=>|:=|=|:)\s{{0,9}}([\"'`]?))"
+    r"((?<=[\"'`])(?!\2)(?:[^\n]+?(?=\2)|\S+)|(?<![\"'`])[^\s\"'`]\S*?(?=[,;.]*(?:\s|$)))"
+)
 HARMLESS_WORDS = "sha|md5|hash|commit|checksum|digest|uuid|card|phone|order|isbn|id"
 TEST_PATHS = "test|example|sample|demo|doc|fixture|mock"
 
@@ -47,18 +52,21 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """All different candidate strings of whole texts, with their features.
 
     Returns the id column, ``candidate``, ``first_char`` (where it first
-    stands, from 0), ``before``, ``after`` and a column for each of
+    stands, or is first assigned to a credential word, from 0), ``before``, ``after`` and a column for each of
     ``FEATURES``. Null and empty texts have none; a null path counts as empty.
     Rows that repeat are reported each. Other columns are ignored.
     """
     text = F.col("text")
     found = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"))
-        .withColumn("candidates", F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))))
-        .where(F.size("candidates") > 0)
-        .select("id", "text", "path", F.explode("candidates").alias("candidate"))
-        .where(F.col("candidate").rlike("[0-9]"))
-        .withColumn("at", F.expr("instr(text, candidate)"))
+        .withColumn("long", F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))))
+        .withColumn("lead", F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(1)))
+        .withColumn("value", F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(3)))
+        .where(F.size("long") + F.size("value") > 0)
+        .withColumn("candidate", F.explode(F.array_union("value", "long")))
+        .withColumn("lead", F.expr("coalesce(get(lead, int(array_position(value, candidate)) - 1), '')"))
+        .withColumn("at", F.expr("instr(text, concat(lead, candidate)) + length(lead)"))
+        .drop("long", "value", "lead")
         .withColumn("before", F.expr(f"substring(text, greatest(at - {AROUND}, 1), least(at - 1, {AROUND}))"))
         .withColumn("after", F.expr(f"substring(text, at + length(candidate), {AROUND})"))
         .drop("text")

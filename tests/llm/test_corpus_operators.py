@@ -231,6 +231,25 @@ def test_secrets_are_told_from_numbers(spark):
     assert {r.score for r in secrets.judge_candidates(candidates, known.limit(0)).collect()} == {0.5}
 
 
+def test_every_assigned_value_is_a_candidate(spark):
+    # All passwords and keys are made up for the test.
+    cases = {
+        'ba ke password = "ba ke!" lo': ["ba ke!"],
+        "x7 lo db_password: x7, user: ba": ["x7"],
+        """{"secret": "a'b", 'token': ''}""": ["a'b"],
+        "PWD=#%&;\nke": ["#%&"],
+        "ba kelomiNURAsotuVIze ke": ["kelomiNURAsotuVIze"],
+        "password = 'ba": ["ba"],
+        "ba ke lo": [],
+    }
+    found = secrets.find_candidates(spark.createDataFrame(texts(list(enumerate(cases))), DOCS)).collect()
+    for i, (text, expected) in enumerate(cases.items()):
+        own = [r for r in found if r.doc_id == i]
+        assert [r.candidate for r in own] == expected, text
+        assert all(text[r.first_char :].startswith(r.candidate) for r in own)
+        assert all(r.secret_word == r.assigned == 1 for r in own if len(r.candidate) < 16)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
     cases = {

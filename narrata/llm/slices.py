@@ -16,6 +16,9 @@ _WEIGHTS = np.random.default_rng(7).integers(1, 2**63, 1 << 16, dtype=np.uint64)
 _WORD_BYTES = np.arange(1, 257, dtype=np.uint64)
 _WORD_BYTES[65:91] += np.uint64(32)
 _WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = 0
+# The same for terms, which only ASCII letters and digits and all other non-ASCII signs belong to.
+TERM_BYTES = _WORD_BYTES.copy()
+TERM_BYTES[[b for b in range(0x80) if not chr(b).isalnum()]] = 0
 
 
 def text_slices(
@@ -50,19 +53,20 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, letters: np.ndarray = _WORD_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words, and the bounds of each text in them.
 
-    Words are runs of bytes other than white space, with A to Z lower-cased.
+    Words are runs of bytes other than white space, with A to Z lower-cased,
+    or, with ``TERM_BYTES`` for ``letters``, terms.
     """
-    hashes, _, bounds = words_and_endings(texts)
+    hashes, _, bounds = words_and_endings(texts, letters)
     return hashes, bounds
 
 
-def words_and_endings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def words_and_endings(texts: pa.Array, letters: np.ndarray = _WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words, a number for each word's last two bytes, and the bounds of each text."""
     data, bounds = raw_bytes(texts)
-    values = _WORD_BYTES[data]
+    values = letters[data]
     inside = values > 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]

@@ -80,6 +80,12 @@ def rename(spark: SparkSession, src: str, dst: str) -> bool:
     return bool(fs.rename(jsrc, jdst))
 
 
+def delete(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this library wrote in the same session."""
+    fs, jpath = _hadoop_fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
     fs, jpath = _hadoop_fs(spark, path)
     out = fs.create(jpath, overwrite)

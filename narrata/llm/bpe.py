@@ -27,10 +27,10 @@ from narrata.llm.slices import text_slices
 
 # How byte-level BPE cuts a text before merging: contractions, letters, digits, other signs, white space.
 PRETOKENS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Distinct pieces kept between slices of a task; beyond it the task starts afresh.
-KEPT_PIECES = 250_000
+# Memory for the pieces that a task keeps between slices, about; beyond it the task starts afresh.
+KEPT_BYTES, PIECE_BYTES = 48 << 20, 300
 # Text bytes whose new pieces are encoded together.
-STRETCH_BYTES = 8 << 20
+STRETCH_BYTES = 4 << 20
 
 
 def _byte_letters() -> dict[str, int]:
@@ -159,7 +159,7 @@ class Encoder:
     def clear(self) -> None:
         self.spaced: dict[str, int] = {}  # codes of pieces after a space
         self.singles: dict[str, int] = {}  # codes of pretokens elsewhere
-        self.size = 0
+        self.size = self.bytes = 0
         self.new: list[list[str]] = []
         self.ids = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
@@ -168,6 +168,7 @@ class Encoder:
     def _code(self, pretokens: list[str]) -> int:
         self.new.append(pretokens)
         self.size += 1
+        self.bytes += PIECE_BYTES + 2 * sum(map(len, pretokens))
         return self.size - 1
 
     def pieces(self, text: str) -> list[int]:
@@ -229,15 +230,29 @@ class Encoder:
         return np.concatenate([*parts, self.tokens(codes[end:])])
 
 
-def _encode(definition: str):
+def _decoded(vocabulary: Vocabulary, packed: list[bytes | None]) -> pa.Array:
+    texts = []
+    for tokens in packed:
+        ids = np.frombuffer(tokens or b"", "<u4").astype(np.int64)
+        ids = ids[ids < len(vocabulary.lengths)]
+        spelled = vocabulary.letters[_gather(vocabulary.starts[ids], vocabulary.lengths[ids])]
+        texts.append(spelled.tobytes().decode("utf-8", "replace"))
+    return pa.array(texts, pa.string())
+
+
+def _encode(definition: str, decode: bool):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(_vocabulary(definition))
+        vocabulary = _vocabulary(definition)
+        encoder = Encoder(vocabulary)
         for part in text_slices(batches, "text", STRETCH_BYTES):
             codes = [np.array(encoder.pieces(t or ""), np.int64) for t in part.column("text").to_pylist()]
             encoder.learn()
             tokens = [encoder.tokens(c).astype("<u4").tobytes() for c in codes]
-            yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(tokens, pa.binary())], ["id", "tokens"])
-            if encoder.size > KEPT_PIECES:
+            columns = {"id": part.column("id"), "tokens": pa.array(tokens, pa.binary())}
+            if decode:
+                columns["decoded"] = _decoded(vocabulary, tokens)
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            if encoder.bytes > KEPT_BYTES:
                 encoder.clear()
 
     return run
@@ -245,31 +260,27 @@ def _encode(definition: str):
 
 def _decode(definition: str):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(definition)
         for batch in batches:
-            texts = []
-            for packed in batch.column("tokens").to_pylist():
-                ids = np.frombuffer(packed or b"", "<u4").astype(np.int64)
-                ids = ids[ids < len(vocabulary.lengths)]
-                spelled = vocabulary.letters[_gather(vocabulary.starts[ids], vocabulary.lengths[ids])]
-                texts.append(spelled.tobytes().decode("utf-8", "replace"))
-            columns = {n: batch.column(n) for n in batch.schema.names} | {"decoded": pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+            decoded = _decoded(_vocabulary(definition), batch.column("tokens").to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], [*batch.schema.names, "decoded"])
 
     return run
 
 
-def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(
+    docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text", decode: bool = False
+) -> DataFrame:
     """Encode whole texts; returns the id column and ``tokens``, one row for each row of ``docs``.
 
     ``definition`` is the content of a byte-level BPE vocabulary file (JSON).
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers. The
     strings of special tokens in a text become those tokens. A null text is
-    encoded like an empty one. Other columns are ignored.
+    encoded like an empty one. ``decode`` adds the column ``decoded``, as
+    ``decode_tokens`` does, in the same pass. Other columns are ignored.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    encoded = texts.mapInArrow(_encode(definition), f"id {texts.schema['id'].dataType.simpleString()}, tokens binary")
-    return encoded.withColumnRenamed("id", id_col)
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, tokens binary" + ", decoded string" * decode
+    return texts.mapInArrow(_encode(definition, decode), schema).withColumnRenamed("id", id_col)
 
 
 def decode_tokens(encoded: DataFrame, definition: str, id_col: str = "doc_id") -> DataFrame:
@@ -292,9 +303,7 @@ def read_definition(folder: str | None = None, name: str = "byte_bpe_50k.json")
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of tokens of every document, and digests of its tokens and of the text they decode to."""
-    definition = read_definition()
-    encoded = encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), definition)
-    return decode_tokens(encoded, definition).select(
+    return encode_texts(spark.read.parquet(f"{data_dir}/documents.parquet"), read_definition(), decode=True).select(
         "doc_id",
         F.expr("length(tokens) div 4").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),

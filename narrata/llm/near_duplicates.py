@@ -3,24 +3,23 @@
 Documents are sets of word shingles. Each of several independent trees sends
 a document down branches named by minwise values of its set, so similar sets
 stay together and others part. Nodes with few documents are compared
-exhaustively. In a larger node every document is compared with the most
-central one; where some stay apart, all go down further branches, named by
-minwise values of what the central one lacks. Every link is confirmed on the
-full sets. Documents already known to be connected are not compared
-again, which keeps a group of thousands of copies linear in its size.
+exhaustively. In a larger node every document is compared with a central one;
+where some stay apart, all go down further branches, named by tokens that set
+them apart from the central one. Every link is confirmed on the full sets.
+Documents already known to be connected are not compared again, which keeps a
+group of thousands of copies linear in its size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from narrata.llm.scratch import saved
+from narrata.llm.scratch import discard, saved
 from narrata.llm.slices import lists, mix, shingle_sets, text_slices
 
 # Each tree branches twice before its nodes are looked at, by two values of its own.
@@ -28,13 +27,11 @@ TREES = 16
 VALUES = 2 * TREES
 # Documents in a node that is compared exhaustively.
 SMALL_NODE = 64
-# Further branches that a document takes from a large node.
-TOKENS = 8
-# Branchings after which a node that is still large is compared in blocks.
-DEEPEST = 6
+# Members of a large node that its centre is chosen from, about.
+SAMPLE = 32
 # Fewest equal minwise values of a pair that is worth an exact comparison. At a similarity of 0.8 a pair
-# has fewer with a probability below 0.0002, and it meets in several nodes.
-LEAST_EQUAL = 17
+# has fewer with a probability below 0.0000001.
+LEAST_EQUAL = 12
 
 _SEEDS = mix(np.arange(101, 101 + VALUES, dtype=np.uint64))
 
@@ -139,21 +136,23 @@ def near_duplicates(
 
     Returns one row for each row of ``docs``: the id column, ``n_shingles``,
     ``component_id`` (the smallest id that links lead to) and ``kept`` (the
-    document is that one). Words are split at white space with A to Z
+    row stands for its group). Words are split at white space with A to Z
     lower-cased; a text with fewer words is one shingle. Null and empty texts
     link with nothing. Rows without an id get their own null as
     ``component_id`` and are kept. Rows that repeat an id are each grouped by
-    their own text. Other columns are ignored.
+    their own text, and of equal rows one is kept. Other columns are ignored.
 
     ``percent`` should be 80 or more: the trees are laid out for that. A pair
-    at 80 meets in at least one node with a probability above 0.9999999.
+    at 80 meets in at least one tree with a probability above 0.9999999, and
+    from there on no branching loses it.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    rows = saved(texts.mapInArrow(_sketches(width), f"id {kind}, n_shingles bigint, key bigint, sketch array<int>"))
+    sketched = texts.mapInArrow(_sketches(width), f"id {kind}, n_shingles bigint, key bigint, sketch array<int>")
+    rows = saved(sketched.withColumn("row", F.monotonically_increasing_id()))
     # Equal sets are one member from here on, whatever the number of copies.
     members = rows.where("n_shingles > 0 AND id IS NOT NULL")
-    lowest = members.groupBy("key").agg(F.min("id").alias("id"))
+    lowest = saved(members.groupBy("key").agg(F.min(F.struct("id", "row")).alias("first")))
     paths = F.expr(f"transform(sequence(0, {TREES - 1}), t -> xxhash64(t, sketch[2 * t], sketch[2 * t + 1]))")
     spread = members.select("key", F.explode(paths).alias("path")).distinct()
     shared = spread.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("path")
@@ -162,6 +161,7 @@ def near_duplicates(
     involved = nodes.select("key").distinct()
     source = (
         involved.join(lowest, "key")
+        .select(F.col("first.id").alias("id"), "key")
         .join(texts, "id")
         .select("key", "text")
         .mapInArrow(_full_sets(width), "key bigint, shingles array<bigint>")
@@ -170,27 +170,27 @@ def near_duplicates(
     sets = saved(source.join(heads, "key").dropDuplicates(["key"]))
     labels = saved(involved.withColumn("label", F.col("key")))
 
-    for depth in count():
+    while not nodes.isEmpty():
         centres = _centres(nodes, sets)
         named = nodes.join(labels, "key").join(centres, "path").join(labels.select(F.col("key").alias("a"), F.col("label").alias("of_a")), "a")
         labels = _merge(labels, _confirmed(named.where("label <> of_a").select("a", F.col("key").alias("b")), sets, percent))
         mixed = _mixed(nodes, labels)
         labels = _merge(labels, _confirmed(_all_pairs(mixed), sets, percent))
-        large = mixed.where(F.col("size") > SMALL_NODE).select("path", "key", "size")
-        nodes = saved(_blocks(large) if depth >= DEEPEST else _branches(large.join(centres, "path"), sets, percent))
-        if nodes.isEmpty():
-            break
+        large = mixed.where(F.col("size") > SMALL_NODE).select("path", "key").join(centres.where("usual IS NOT NULL"), "path")
+        deeper = saved(_branches(large, sets, percent))
+        discard(nodes, centres, mixed)
+        nodes = deeper
+    discard(nodes, sets)
 
     groups = lowest.join(labels, "key", "left").withColumn("label", F.coalesce("label", "key"))
-    names = groups.groupBy("label").agg(F.min("id").alias("component_id"))
-    named = groups.join(names, "label").select("key", "component_id")
-    linked = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
-    alone = rows.where("n_shingles = 0 OR id IS NULL").withColumn("component_id", F.col("id"))
+    names = groups.groupBy("label").agg(F.min("first").alias("keeper"))
+    named = groups.join(names, "label").select("key", "keeper")
+    alone = rows.where("n_shingles = 0 OR id IS NULL").withColumn("keeper", F.struct("id", "row"))
     return (
         members.join(named, "key")
-        .select("id", "n_shingles", linked.alias("component_id"))
-        .unionByName(alone.select("id", "n_shingles", "component_id"))
-        .select(F.col("id").alias(id_col), "n_shingles", "component_id", F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+        .select("id", "row", "n_shingles", "keeper")
+        .unionByName(alone.select("id", "row", "n_shingles", "keeper"))
+        .select(F.col("id").alias(id_col), "n_shingles", F.col("keeper.id").alias("component_id"), (F.col("row") == F.col("keeper.row")).alias("kept"))
     )
 
 
@@ -204,30 +204,32 @@ def _mixed(nodes: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _centres(nodes: DataFrame, sets: DataFrame) -> DataFrame:
-    """One member ``a`` of each node to compare the others with, and a ``core`` of up to three.
+    """One member ``a`` of each node to compare the others with; for large nodes also the ``usual`` shingles.
 
     Large nodes of different trees hold much the same members. So each member
-    counts in its largest node only, where the shingles that more than half of
-    the members have are the usual ones. The centre has most usual and fewest
-    other shingles. The core holds the best of three parts of the node: what
-    one of them has lost by an edit of its own, the others still have.
+    counts in its largest node only. There a sample shows which shingles are
+    usual, and its member with most usual and fewest other shingles is the
+    centre. A poor choice costs time but no links.
     """
     sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("a"))
-    small = sizes.where(F.col("size") <= SMALL_NODE).select("path", "a", F.array("a").alias("core"))
-    large = nodes.join(sizes.where(F.col("size") > SMALL_NODE).select("path", "size"), "path")
-    home = saved(large.groupBy("key").agg(F.max(F.struct("size", "path")).getField("path").alias("home")))
-    if home.isEmpty():
+    small = sizes.where(F.col("size") <= SMALL_NODE).select("path", "a", F.lit(None).cast("array<bigint>").alias("usual"))
+    large = saved(nodes.join(sizes.where(F.col("size") > SMALL_NODE).select("path", "size"), "path"))
+    if large.isEmpty():
         return saved(small)
-    held = home.join(sets, "key").select("home", "key", F.explode("shingles").alias("shingle"))
-    members = home.groupBy("home").agg(F.count(F.lit(1)).alias("members"))
-    usual = held.groupBy("home", "shingle").agg(F.count(F.lit(1)).alias("n")).join(members, "home").where("2 * n > members")
-    usual = usual.groupBy("home").agg(F.collect_list("shingle").alias("usual"))  # at most twice as many as a member has
+    home = saved(large.groupBy("key").agg(F.max(F.struct("size", "path")).getField("path").alias("home")))
+    members = home.groupBy("home").agg(F.count(F.lit(1)).alias("members"), F.min("key").alias("least"))
+    chosen = (F.expr("pmod(xxhash64(key, home), members)") < SAMPLE) | (F.col("key") == F.col("least"))
+    sample = saved(home.join(members, "home").where(chosen).select("home", "key").join(sets.select("key", "shingles"), "key"))
+    counts = sample.groupBy("home").agg(F.count(F.lit(1)).alias("sampled"))
+    held = sample.select("home", F.explode("shingles").alias("shingle")).groupBy("home", "shingle").agg(F.count(F.lit(1)).alias("n"))
+    usual = held.join(counts, "home").where("2 * n > sampled").groupBy("home").agg(F.collect_list("shingle").alias("usual"))
     value = 2 * F.size(F.array_intersect("shingles", "usual")) - F.size("shingles")
-    valued = home.join(sets, "key").join(usual, "home").select("home", "key", value.alias("value"))
-    thirds = valued.groupBy("home", F.pmod(F.xxhash64("key"), F.lit(3))).agg(F.max(F.struct("value", "key")).alias("most"))
-    central = thirds.groupBy("home").agg(F.max("most").getField("key").alias("a"), F.collect_list("most.key").alias("core"))
+    valued = sample.join(usual, "home", "left").withColumn("usual", F.coalesce("usual", F.array().cast("array<bigint>")))
+    central = valued.groupBy("home").agg(F.max(F.struct(value, "key")).getField("key").alias("a"), F.first("usual").alias("usual"))
     homes = large.join(home, "key").groupBy("path").agg(F.mode("home", True).alias("home"))
-    return saved(small.unionByName(homes.join(central, "home").select("path", "a", "core")))
+    found = saved(small.unionByName(homes.join(central, "home").select("path", "a", "usual")))
+    discard(large, home, sample)
+    return found
 
 
 def _all_pairs(mixed: DataFrame) -> DataFrame:
@@ -239,36 +241,52 @@ def _all_pairs(mixed: DataFrame) -> DataFrame:
 
 
 def _branches(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Send members on by the lowest hashes among the shingles that their node's core lacks.
-
-    Two members that are similar, though one isn't similar to the centre,
-    differ from it in the same way and meet again. Members that only lack
-    shingles of the core go on by their size instead.
+    """Send the members of large nodes on, by what sets them apart from their centre.
+
+    A member's traits are the shingles that it has and the centre lacks, and
+    those that it lacks and the centre has. Let d(x) be their number, m the
+    centre and r = (100 - percent) / (100 + percent). Two members x and y are
+    linked if they differ in at most r * (|x| + |y|) shingles; they then have
+    at least (d(x) + d(y) - r * (|x| + |y|)) / 2 traits in common. A member x is
+    far from the centre, and its links aren't known yet, if d(x) > r * (|x| + |m|).
+    So a link of x to any y takes some traits in common, and if k of them are
+    needed, one is among the first d - k + 1 of either, in any fixed order.
+    Traits that most members share come last in that order: they part nobody.
     """
-    pairs = large.select("a", "key").distinct()
-    cores = large.select("a", "core").dropDuplicates(["a"]).select("a", F.explode("core").alias("key"))
+    t, r = percent / 100, (100 - percent) / (100 + percent)
     own = sets.select("key", F.col("shingles").alias("own"))
-    centre = cores.join(own, "key").groupBy("a").agg(F.flatten(F.collect_list("own")).alias("centre"))
-    further = F.slice(F.sort_array(F.array_except("own", "centre")), 1, TOKENS)
-    step = F.floor(F.log(F.size("own")) / F.log(F.lit(100 / percent)))
-    tokens = F.when(F.size(further) > 0, further).otherwise(F.array(step, step + 1))
-    spread = (
-        pairs.where("a <> key").join(own, "key").join(centre, "a").select("key", "a", F.explode(tokens).alias("token"))
-        .select("key", F.xxhash64("a", "token").alias("path"))
-        .distinct()
+    pairs = large.select("a", "key").distinct()
+    usual = large.select("a", "usual").dropDuplicates(["a"])
+    flip = lambda shingles: F.transform(shingles, lambda s: F.bitwise_not(s))
+    centres = saved(
+        usual.join(own.withColumnRenamed("key", "a"), "a").select(
+            "a", F.col("own").alias("centre"),
+            F.concat(flip(F.array_except("own", "usual")), F.array_except("usual", "own")).alias("common"),
+        )
     )
-    shared = spread.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("path")
-    return spread.join(shared, "path").select("key", "path")
-
-
-def _blocks(large: DataFrame) -> DataFrame:
-    """Cut nodes that no branching parts into blocks, with a new node for every two blocks."""
-    return (
-        large.withColumn("blocks", F.ceil(F.col("size") * 4 / SMALL_NODE).cast("int"))
-        .withColumn("own", F.expr("int(pmod(xxhash64(key, 5), blocks))"))
-        .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-        .select("key", F.xxhash64("path", F.least("own", "other"), F.greatest("own", "other")).alias("path"))
+    traits = (
+        pairs.where("a <> key").join(own, "key").join(centres, "a")
+        .select(
+            "key", "a", "common", F.size("own").alias("n"), F.size("centre").alias("m"),
+            F.concat(F.array_except("own", "centre"), flip(F.array_except("centre", "own"))).alias("traits"),
+        )
+        .withColumn("ordered", F.concat(F.sort_array(F.array_except("traits", "common")), F.sort_array(F.array_intersect("traits", "common"))))
+        .withColumn("d", F.size("ordered"))
+    )
+    # Linked sets have similar numbers of traits, which calls for more of them in common.
+    like = F.ceil(F.col("d") - F.col("n") * ((1 - t) / t) - 1e-9)
+    with_far = F.greatest(F.floor((F.col("d") + r * (F.col("m") - F.col("n"))) / 2 - 1e-9) + 1, like, F.lit(1))
+    with_any = F.greatest(F.ceil((F.col("d") - r * (F.col("m") + F.col("n"))) / 2 - 1e-9), like, F.lit(1))
+    far = F.col("d") > r * (F.col("m") + F.col("n")) + 1e-9
+    first = lambda k: F.slice("ordered", 1, F.greatest(F.col("d") - k + 1, F.lit(0)).cast("int"))
+    spread = saved(
+        traits.select("key", "a", far.alias("far"), F.size(first(with_far)).alias("short"), F.posexplode(F.when(far, first(with_any)).otherwise(first(with_far))).alias("place", "trait"))
+        .select("key", F.xxhash64("a", "trait").alias("path"), "far", (F.col("place") < F.col("short")).alias("met"))
     )
+    useful = spread.groupBy("path").agg(F.count(F.lit(1)).alias("n"), F.max("far").alias("far"), F.max("met").alias("met")).where("n > 1 AND far AND met")
+    found = saved(spread.join(useful.select("path"), "path").select("key", "path").distinct())
+    discard(spread, centres)
+    return found
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

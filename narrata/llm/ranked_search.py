@@ -206,7 +206,7 @@ def search(
     travelling = (
         places.select("block", F.explode(F.sequence(F.lit(0), F.lit(bundles - 1).cast("int"))).alias("bundle"))
         .withColumn("deal", (F.col("block") % DEALS).cast("int"))
-        .join(bundled.select("*", deal), ["bundle", "deal"])
+        .join(bundled.select("*", deal).hint("merge"), ["bundle", "deal"])
         .select("block", "bundle", "item", "id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights"), F.col("t.owner").alias("owners"), none.alias("docs"), none.alias("scores"))
     )
     schema = travelling.schema

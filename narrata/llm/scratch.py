@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 
-from narrata.workspace import checkpoint_root
+from narrata.workspace import checkpoint_root, delete
+
+# Where each table that was written here lies.
+_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def saved(df: DataFrame) -> DataFrame:
@@ -19,4 +23,13 @@ def saved(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/narrata/llm/{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _PATHS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``saved`` wrote and that nothing reads any more; others stay."""
+    for table in tables:
+        if path := _PATHS.pop(table, None):
+            delete(table.sparkSession, path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.llm.boilerplate import remove_boilerplate
-from narrata.llm.bpe import decode_tokens, encode_texts, read_definition
+from narrata.llm.bpe import encode_texts, read_definition
 from narrata.llm.contamination import find_passages
 from narrata.llm.near_duplicates import near_duplicates
 from narrata.llm.quality import ACCEPTED, fit_quality, score_quality
@@ -45,8 +45,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's id, tokens, their number, and the text that they decode to."""
-    definition = read_definition()
-    return decode_tokens(encode_texts(docs, definition), definition).select(
+    return encode_texts(docs, read_definition(), decode=True).select(
         "doc_id", F.expr("length(tokens) div 4").alias("n_tokens"), "tokens", F.col("decoded").alias("text")
     )
 

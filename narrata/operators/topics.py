@@ -8,6 +8,7 @@ topics, do not depend on how the input happened to be laid out.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, LocalLDAModel
@@ -99,3 +100,27 @@ def topic_terms(model: LocalLDAModel, vocabulary: DataFrame, n: int = 15) -> Dat
     )
     vocab = F.broadcast(vocabulary.select("term_id", "term"))
     return exploded.join(vocab, "term_id").select("topic", "rank", "term", "weight")
+
+
+def match_topics(shared: list[list[int]]) -> list[int]:
+    """For each new topic, the old one it continues: one to one, with the greatest sum of shared documents.
+
+    ``shared[i][j]`` counts the documents of new topic i and old topic j. Of
+    equal sums the smallest list wins. Works through sets of used topics, so
+    it suits up to about 15 topics.
+    """
+    k = len(shared)
+
+    @cache
+    def best(i: int, used: int) -> tuple[int, list[int]]:
+        if i == k:
+            return 0, []
+        options = []
+        for j in range(k):
+            if not used >> j & 1:
+                total, rest = best(i + 1, used | 1 << j)
+                options.append((-total - shared[i][j], [j, *rest]))
+        total, chosen = min(options)
+        return -total, chosen
+
+    return best(0, 0)[1]

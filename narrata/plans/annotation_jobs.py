@@ -101,3 +101,31 @@ def frequent_terms_approx(spark: SparkSession, data_dir: str, min_share: float =
     return counts.where(F.col("estimated_count") >= F.lit(min_share * total)).select(
         "term", "estimated_count", F.lit(total).cast("long").alias("total_tokens")
     )
+
+
+# Terms that one sketch tracks. Its error is at most 3.5 / SKETCH_TERMS, about 0.00005, of all tokens.
+SKETCH_TERMS = 65_536
+
+
+def approx_term_frequencies_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Terms that make up at least a thousandth of the tokens, per category and overall, from count sketches.
+
+    One sketch of bounded size is saved per category; the whole corpus's is
+    merged from these. ``category`` is null for the whole corpus. Estimates
+    never lie below the exact count.
+    """
+    p = ComplaintProject(spark, data_dir)
+
+    def build() -> DataFrame:
+        tokens = p.annotated().select("category", F.explode("all_tokens").alias("term"))
+        sketch = F.expr(f"approx_top_k_accumulate(term, {SKETCH_TERMS})")
+        return tokens.groupBy("category").agg(sketch.alias("sketch"), F.count(F.lit(1)).alias("total_tokens"))
+
+    saved = p.ws.table("term_sketches", build)
+    whole = saved.agg(F.expr(f"approx_top_k_combine(sketch, {SKETCH_TERMS})").alias("sketch"), F.sum("total_tokens").alias("total_tokens"))
+    scopes = saved.unionByName(whole.where("total_tokens > 0").withColumn("category", F.lit(None).cast("string")))
+    # At most 1,000 terms can each hold a thousandth of the tokens.
+    terms = scopes.select("category", "total_tokens", F.octet_length("sketch.sketch").cast("long").alias("sketch_bytes"), F.inline(F.expr("approx_top_k_estimate(sketch, 2000)")))
+    return terms.where(F.col("count") * 1000 >= F.col("total_tokens")).select(
+        "category", F.col("item").alias("term"), F.col("count").alias("estimated_count"), "total_tokens", "sketch_bytes"
+    )

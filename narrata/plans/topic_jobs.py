@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from narrata.functions.hashing import split_side
 from narrata.operators import profiling as pf
 from narrata.operators import topics as tp
+from narrata.operators.scoring import UNDEFINED_LABEL
 from narrata.plans.corpus_jobs import dated_corpus
 from narrata.plans.project import KEY, ComplaintProject
+from narrata.sources.tables import table_path
+from narrata.workspace import Workspace
 
 
 def fit_complaint_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +63,21 @@ def lda_on_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixtures.select(KEY, "topic_weights", "topic")
 
 
+def train_split_model(p: ComplaintProject) -> LocalLDAModel:
+    """The topic model fitted on the training split alone."""
+    train = p.features().where(split_side(F.col(KEY)) == "train")
+    return p.ws.artefact(
+        "models/lda_tfidf_train_split",
+        lambda path: tp.fit_lda(train, p.lda_settings, "tfidf", KEY, p.fit_partitions).write().save(path),
+        LocalLDAModel.load,
+    )
+
+
 def held_out_lda_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """A topic model fitted on the training split, evaluated on the held-out split."""
     p = ComplaintProject(spark, data_dir)
     feats = p.features().withColumn("side", split_side(F.col(KEY)))
-    name = "models/lda_tfidf_train_split"
-    model = p.ws.artefact(
-        name,
-        lambda path: tp.fit_lda(feats.where("side = 'train'"), p.lda_settings, "tfidf", KEY, p.fit_partitions)
-        .write()
-        .save(path),
-        LocalLDAModel.load,
-    )
+    model = train_split_model(p)
 
     def build() -> dict:
         sides = {r["side"]: r["n"] for r in feats.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -89,6 +95,40 @@ def held_out_lda_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def carry_names(old: DataFrame, new: DataFrame, topic_names: DataFrame, k: int) -> DataFrame:
+    """``(topic, old_topic, name, documents, shared)``: the old topic that each new one continues.
+
+    ``old`` and ``new`` hold the dominant ``topic`` of the same documents under
+    two fits of ``k`` topics; ``topic_names`` names the old ones.
+    """
+    pairs = new.select(KEY, "topic").join(old.select(KEY, F.col("topic").alias("old_topic")), KEY)
+    counts = {(r.topic, r.old_topic): r["count"] for r in pairs.groupBy("topic", "old_topic").count().collect()}
+    shared = [[counts.get((i, j), 0) for j in range(k)] for i in range(k)]
+    rows = [(i, j, sum(shared[i]), shared[i][j]) for i, j in enumerate(tp.match_topics(shared))]
+    matched = new.sparkSession.createDataFrame(rows, "topic int, old_topic int, documents bigint, shared bigint")
+    names = topic_names.select(F.col("topic_id").alias("old_topic"), "name")
+    return matched.join(names, "old_topic", "left").select(
+        "topic", "old_topic", F.coalesce("name", F.lit(UNDEFINED_LABEL)).alias("name"), "documents", "shared"
+    )
+
+
+def carry_topic_names_to_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names written for an earlier fit, the one on the training split, carried over to the current topics.
+
+    The names are also written as a table that scoring can use in place of ``topic_names``.
+    """
+    p = ComplaintProject(spark, data_dir)
+    ws = Workspace.for_inputs(spark, [table_path(data_dir, "topic_names")], {"model": p.ws.root})
+
+    def build() -> DataFrame:
+        old = tp.topic_mixtures(train_split_model(p), p.features(), KEY, "tfidf")
+        return carry_names(old, p.topics(), p.table("topic_names"), p.lda_settings.k)
+
+    carried = ws.table("carried_names", build)
+    ws.table("topic_names", lambda: carried.select(F.col("topic").alias("topic_id"), "name"))
+    return carried.select("topic", "old_topic", "name", "documents", "shared")
+
+
 def monthly_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per receiving month and dominant topic."""
     p = ComplaintProject(spark, data_dir)

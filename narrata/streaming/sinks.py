@@ -38,8 +38,15 @@ def read_sink(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return spark.read.parquet(sink).drop("batch_id")
 
 
-def any_batch(spark: SparkSession, sink: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(sink)
+def batch_ids(spark: SparkSession, sink: str) -> list[int]:
+    """The numbers of the batches that ``sink`` holds."""
+    if not path_exists(spark, sink):
+        return []
+    p = spark._jvm.org.apache.hadoop.fs.Path(sink)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return any(st.getPath().getName().startswith("batch_id=") for st in fs.listStatus(p))
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    return sorted(int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+
+
+def any_batch(spark: SparkSession, sink: str) -> bool:
+    return bool(batch_ids(spark, sink))

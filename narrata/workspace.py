@@ -57,18 +57,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def path_signature(spark: SparkSession, path: str) -> str:
-    """Size and modification time of every file under ``path``."""
+def file_states(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of every file under ``path``, by the file's own path."""
     fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return f"{path}:missing"
-    parts = []
-    it = fs.listFiles(jpath, True)
-    while it.hasNext():
-        st = it.next()
-        parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    parts.sort()
-    return "|".join(parts)
+    states = {}
+    if fs.exists(jpath):
+        it = fs.listFiles(jpath, True)
+        while it.hasNext():
+            st = it.next()
+            states[st.getPath().toString()] = f"{st.getLen()}:{st.getModificationTime()}"
+    return states
+
+
+def path_signature(spark: SparkSession, path: str) -> str:
+    """One text that changes with any file under ``path``."""
+    states = file_states(spark, path)
+    return "|".join(sorted(f"{file}:{state}" for file, state in states.items())) or f"{path}:missing"
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
@@ -113,14 +117,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def code_signature() -> str:
-    """Digest of this library's source, so artefacts of older code are never reused."""
+    """Digest of this library's source, so artefacts of older code are never reused.
+
+    The corpus operators in ``llm`` keep nothing here, so changes to them count for nothing.
+    """
     global _CODE_SIGNATURE
     if _CODE_SIGNATURE is None:
         import pathlib
 
         h = hashlib.sha256()
         pkg = pathlib.Path(__file__).resolve().parent
-        for f in sorted(pkg.rglob("*.py")):
+        for f in sorted(f for f in pkg.rglob("*.py") if pkg / "llm" not in f.parents):
             h.update(str(f.relative_to(pkg)).encode("utf-8"))
             h.update(f.read_bytes())
         _CODE_SIGNATURE = h.hexdigest()

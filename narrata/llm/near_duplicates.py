@@ -2,19 +2,22 @@
 
 Documents are sets of word shingles. Each of several independent trees sends
 a document down branches named by minwise values of its set, so similar sets
-stay together and others part. Nodes with few documents are compared
-exhaustively. In a larger node every document is compared with a central one;
-where some stay apart, all go down further branches, named by tokens that set
-them apart from the central one. Every link is confirmed on the full sets.
+stay together and others part. In every node all documents are compared with
+one of them. Where some stay apart, nodes of up to ``MEDIUM_NODE`` documents are
+compared exhaustively; in larger ones all go down further branches, named by
+tokens that set them apart from the central one. What a few branchings can't
+part is compared exhaustively too, in cells of bounded size. Every link is
+confirmed on the full sets.
 Documents already known to be connected are not compared again, which keeps a
 group of thousands of copies linear in its size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,10 +28,17 @@ from narrata.llm.slices import lists, mix, shingle_sets, text_slices
 # Each tree branches twice before its nodes are looked at, by two values of its own.
 TREES = 16
 VALUES = 2 * TREES
-# Documents in a node that is compared exhaustively.
+# Documents in a node whose pairs are joined one by one, and in one that a single task compares.
 SMALL_NODE = 64
+MEDIUM_NODE = 1024
+# Shingles that one task holds for its comparison, about; longer documents are dealt to more cells.
+CELL_SHINGLES = 8_000_000
+# Branchings of nodes that are larger still. What is left then is compared exhaustively, whatever its size.
+DEPTH = 3
 # Members of a large node that its centre is chosen from, about.
 SAMPLE = 32
+# Shingles that are compared at once.
+COLUMNS = 4096
 # Fewest equal minwise values of a pair that is worth an exact comparison. At a similarity of 0.8 a pair
 # has fewer with a probability below 0.0000001.
 LEAST_EQUAL = 12
@@ -170,14 +180,18 @@ def near_duplicates(
     sets = saved(source.join(heads, "key").dropDuplicates(["key"]))
     labels = saved(involved.withColumn("label", F.col("key")))
 
-    while not nodes.isEmpty():
+    for depth in range(DEPTH + 1):
+        if nodes.isEmpty():
+            break
         centres = _centres(nodes, sets)
         named = nodes.join(labels, "key").join(centres, "path").join(labels.select(F.col("key").alias("a"), F.col("label").alias("of_a")), "a")
         labels = _merge(labels, _confirmed(named.where("label <> of_a").select("a", F.col("key").alias("b")), sets, percent))
         mixed = _mixed(nodes, labels)
         labels = _merge(labels, _confirmed(_all_pairs(mixed), sets, percent))
-        large = mixed.where(F.col("size") > SMALL_NODE).select("path", "key").join(centres.where("usual IS NOT NULL"), "path")
-        deeper = saved(_branches(large, sets, percent))
+        largest = MEDIUM_NODE if depth < DEPTH else 2**62
+        labels = _merge(labels, _compared(mixed.where(F.col("size").between(SMALL_NODE + 1, largest)), sets, percent))
+        large = mixed.where(F.col("size") > largest).select("path", "key").join(centres.where("usual IS NOT NULL"), "path")
+        deeper = saved(large.select("key", "path").limit(0) if large.isEmpty() else _branches(large, sets, percent))
         discard(nodes, centres, mixed)
         nodes = deeper
     discard(nodes, sets)
@@ -212,8 +226,8 @@ def _centres(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     centre. A poor choice costs time but no links.
     """
     sizes = nodes.groupBy("path").agg(F.count(F.lit(1)).alias("size"), F.min("key").alias("a"))
-    small = sizes.where(F.col("size") <= SMALL_NODE).select("path", "a", F.lit(None).cast("array<bigint>").alias("usual"))
-    large = saved(nodes.join(sizes.where(F.col("size") > SMALL_NODE).select("path", "size"), "path"))
+    small = sizes.where(F.col("size") <= MEDIUM_NODE).select("path", "a", F.lit(None).cast("array<bigint>").alias("usual"))
+    large = saved(nodes.join(sizes.where(F.col("size") > MEDIUM_NODE).select("path", "size"), "path"))
     if large.isEmpty():
         return saved(small)
     home = saved(large.groupBy("key").agg(F.max(F.struct("size", "path")).getField("path").alias("home")))
@@ -240,6 +254,62 @@ def _all_pairs(mixed: DataFrame) -> DataFrame:
     return left.join(right, "path").where("a < b AND a_label <> b_label").select("a", "b")
 
 
+def _compared(mixed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect all similar members of each node, found by comparing every pair in tasks.
+
+    A node with many members or shingles is cut into parts, and each two parts
+    are a cell of their own. Nodes of several trees that hold the same members
+    are compared once.
+    """
+    weighed = mixed.join(sets.select("key", "n_shingles"), "key")
+    nodes = weighed.groupBy("path").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("held"), F.bit_xor(F.xxhash64("key")).alias("members")
+    )
+    once = nodes.groupBy("members", "n", "held").agg(F.min("path").alias("path"))
+    fits = (F.col("n") <= MEDIUM_NODE) & (F.col("held") <= CELL_SHINGLES)
+    halves = F.greatest(F.lit(2), F.ceil(F.col("n") * 2 / MEDIUM_NODE), F.ceil(F.col("held") * 2 / CELL_SHINGLES))
+    parts = once.select("path", F.when(fits, 1).otherwise(halves).cast("int").alias("parts"))
+    placed = mixed.join(parts, "path").withColumn("part", F.expr("cast(pmod(xxhash64(key, 1), parts) AS int)"))
+    spread = placed.select("path", "key", "part", F.explode(F.expr("sequence(0, parts - 1)")).alias("other"))
+    # Members of one part meet in every cell of that part, so a cell of its own is needed only for a node's single part.
+    cells = spread.join(parts, "path").where("parts = 1 OR part <> other").select(
+        "path", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "key"
+    )
+    held = cells.join(sets.select("key", "shingles"), "key")
+    return held.groupBy("path", "low", "high").applyInPandas(_connected(percent), "a bigint, b bigint")
+
+
+def _connected(percent: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        keys, sets = cell["key"].to_numpy(), cell["shingles"].to_list()
+        n, sizes = len(sets), np.array([len(s) for s in sets], np.int64)
+        _, token, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(n), sizes)
+        # Shingles of one member alone are in no intersection.
+        shared = uses > 1
+        column = (np.cumsum(shared) - 1)[token]
+        order = np.argsort(column[shared[token]], kind="stable")
+        owner, column = owner[shared[token]][order], column[shared[token]][order]
+        common = np.zeros((n, n), np.float32)
+        for first in range(0, int(shared.sum()), COLUMNS):
+            start, end = np.searchsorted(column, [first, first + COLUMNS])
+            holds = np.zeros((n, COLUMNS), np.float32)
+            holds[owner[start:end], column[start:end] - first] = 1
+            common += holds @ holds.T
+        linked = common.astype(np.int64) * 100 >= (sizes[:, None] + sizes - common.astype(np.int64)) * percent
+        lowest = np.arange(n)
+        while True:
+            reached = np.where(linked, lowest, n).min(axis=1)
+            reached = np.minimum(reached, lowest)[np.minimum(reached, lowest)]
+            if (reached == lowest).all():
+                break
+            lowest = reached
+        apart = lowest != np.arange(n)
+        return pd.DataFrame({"a": keys[lowest[apart]], "b": keys[apart]})
+
+    return run
+
+
 def _branches(large: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Send the members of large nodes on, by what sets them apart from their centre.
 

@@ -34,11 +34,12 @@ def shingles(text: str | None, width: int) -> set:
 
 def expected_groups(rows: list[tuple], width: int, percent: int) -> dict:
     sets = {i: shingles(t, width) for i, t, *_ in rows if i is not None}
+    alike = lambda a, b: 100 * len(a & b) >= percent * len(a | b)
+    links = [(a, b) for a, b in itertools.combinations(sorted(sets), 2) if sets[a] and sets[b] and alike(sets[a], sets[b])]
     group = {i: i for i in sets}
     for _ in sets:
-        for a, b in itertools.combinations(sorted(sets), 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
-                group[a] = group[b] = min(group[a], group[b])
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
     return group
 
 

@@ -20,12 +20,16 @@ from narrata.llm.slices import text_slices
 
 # Phrases whose places are counted, with the labels that they give.
 NOTICES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# Phrases that only add a label.
+# Phrases that only add a label, unless they lie within a longer one.
 FURTHER_NOTICES = {
     "general public license version 2": "gpl-2",
     "general public license version 3": "gpl-3",
     "lesser general public license": "lgpl",
+    "lesser general public license version 2": "lgpl",
+    "lesser general public license version 3": "lgpl",
+    "library general public license version 2": "lgpl",
     "affero general public license": "agpl",
+    "affero general public license version 3": "agpl",
     "mozilla public license": "mpl",
     "bsd 2 clause license": "bsd-2-clause",
     "bsd 3 clause license": "bsd-3-clause",
@@ -124,16 +128,24 @@ def _scan(notices: dict[str, str], further: dict[str, str]):
                 words = text.translate(_WORD_BYTES).split()
                 # One letter for each byte, so that other scripts need no decoding.
                 line = f" {b' '.join(words).decode('latin-1')} "
-                places, base, labels, strictest, tagged = [], set(), set(), 0.0, False
+                places, base, outer, tagged = [], set(), [], False
+                spaces = upto = 0
                 for end, (phrase, label, counted) in finder.iter(line):
                     if counted:
-                        places.append(line.count(" ", 0, end - len(phrase)) - 1)
+                        # Matches come by their ends, so spaces are counted on from the last one.
+                        spaces, upto = spaces + line.count(" ", upto, end + 1), end + 1
+                        places.append(spaces - phrase.count(" ") - 2)
                         base.add(label)
-                    if label:
-                        labels.add(label)
-                        strictest = max(strictest, RESTRICTION.get(label, UNKNOWN))
-                    else:
+                    if not label:
                         tagged = True
+                        continue
+                    start = end - len(phrase)
+                    while outer and outer[-1][0] >= start:
+                        outer.pop()
+                    if not outer or outer[-1][1] < end:
+                        outer.append((start, end, label))
+                labels = base | {label for *_, label in outer}
+                strictest = max((RESTRICTION.get(label, UNKNOWN) for label in labels), default=0.0)
                 for match in _TAG_LINE.finditer(text.decode("utf-8", "replace")) if tagged else ():
                     if terms := evaluate(match[1]):
                         labels |= terms[0]

@@ -3,86 +3,111 @@
 Menus, notices and slogans stand on many sites, in documents that have nothing
 else in common. For each line, a mergeable sketch counts the sites that have
 it; lines near the threshold are counted exactly. Copies of one document share
-all their lines, so equal and nearly equal documents count as one, and are
-left for near-duplicate removal.
+all their lines, so documents that have no text of their own besides another's
+count as one with it, and are left for near-duplicate removal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from narrata.llm.scratch import saved
+from narrata.llm.scratch import discard, saved
 
 # Sites, and unlike documents, from which a line is boilerplate.
 MIN_SITES = 10
 # Standard error of the sketch, and how many of it around a threshold call for exact counts.
 ERROR, NEAR = 0.1, 3
-# Letters at either end of a line by which an edited copy of it is known.
-END = 16
+# Hashed word pairs that stand for a line. An edited word changes two of them, so an edited line keeps half or more.
+MARKS = 8
+# The lowest marks of a document in so many classes lead to its copies.
+LEADS = 8
+# Words of a line that no copy has on its own, and the share of lines that a copy has in common at least.
+OWN_WORDS, COPIED = 4, 0.75
+# Parts that the rows of one frequent key are dealt to.
+PARTS = 8
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
-    """One row for each different line of a document: its hash, those of its ends, the site and a hash of all lines."""
-    full = F.filter(F.split(F.col(text_col).cast("string"), "\n"), lambda line: line.rlike(r"\S"))
-    hashes = F.transform(
-        F.array_distinct(full),
-        lambda line: F.struct(
-            F.xxhash64(line).alias("line"), F.xxhash64(F.left(line, F.lit(END))).alias("head"), F.xxhash64(F.right(line, F.lit(END))).alias("tail")
-        ),
-    )
-    return (
-        docs.select(F.col(id_col).alias("id"), F.col(site_col).alias("site"), hashes.alias("lines"))
-        .select("id", "site", F.xxhash64("lines").alias("document"), F.explode("lines").alias("l"))
-        .select("id", "site", "document", "l.*")
-    )
+def _different_lines(text: Column) -> Column:
+    """A text's different lines, but for blank ones."""
+    return F.array_distinct(F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")))
+
+
+def _document(lines: Column) -> Column:
+    """One hash for all lines of a text."""
+    return F.xxhash64(lines)
+
 
+def _in_parts(many: DataFrame, few: DataFrame, key: str, part: Column, how: str = "inner") -> DataFrame:
+    """Join on ``key``, with the rows of each key dealt to ``PARTS`` parts."""
+    every = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part")
+    return many.withColumn("part", F.pmod(part, F.lit(PARTS)).cast("int")).join(few.select("*", every), [key, "part"], how).drop("part")
 
-def _unlike_documents(lines: DataFrame, wide: DataFrame) -> DataFrame:
-    """For each line of ``wide`` that is ``shared``, the number of documents that are no copies of each other.
 
-    Documents are told apart by their own lines, those that neither begin nor
-    end like a line of ``wide``. A copy of a widely copied document has none,
-    even if it was edited: such documents are one if their lowest shared line
-    is the same.
+def _copies(lines: DataFrame) -> DataFrame:
+    """``document`` and ``kind``, the document that it is a copy of, for each that is one.
+
+    The lowest marks lead a document to the one with most of them in common,
+    the same for all copies in a group. It is a copy if each of its lines also
+    stands there, perhaps edited; only short lines may differ, and few of them.
     """
-    own = F.when(F.col("begins").isNull() & F.col("ends").isNull(), F.col("line"))
+    marks = lines.select("document", F.explode(F.slice("marks", 1, 2)).alias("mark"))
+    lowest = [F.min(F.when(F.pmod("mark", F.lit(LEADS)) == i, F.col("mark"))) for i in range(LEADS)]
+    leads = saved(marks.groupBy("document").agg(F.array_compact(F.array(*lowest)).alias("leads")).select("document", F.explode("leads").alias("lead")))
+    first = leads.groupBy("lead").agg(F.min("document").alias("kind"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    led = _in_parts(leads, first, "lead", F.col("document")).groupBy("document", "kind").agg(F.count(F.lit(1)).alias("n"))
+    best = led.groupBy("document").agg(F.max_by("kind", F.struct("n", F.bitwise_not("kind"))).alias("kind"))
+    pairs = saved(best.where("document <> kind"))
+
+    known = (
+        lines.join(pairs.select(F.col("kind").alias("document")).distinct(), "document")
+        .select("document", F.explode("marks").alias("mark"))
+        .select(F.xxhash64("document", "mark").alias("place")).distinct().withColumn("known", F.lit(1))
+    )
+    looked_up = lines.join(pairs, "document").select("document", "kind", "line", "n_words", F.explode("marks").alias("mark"))
+    asked = looked_up.select("document", "kind", "line", "n_words", F.xxhash64("kind", "mark").alias("place"))
+    by_line = _in_parts(asked, known, "place", F.col("document"), "left").groupBy("document", "kind", "line").agg(
+        F.max("n_words").alias("n_words"), (2 * F.count("known") >= F.count(F.lit(1))).alias("known")
+    )
+    found = saved(
+        by_line.groupBy("document", "kind")
+        .agg(F.avg(F.col("known").cast("int")).alias("share"), F.max(~F.col("known") & (F.col("n_words") >= OWN_WORDS)).alias("own"))
+        .where((F.col("share") >= COPIED) & ~F.col("own"))
+        .select("document", "kind")
+    )
+    discard(leads, pairs)
+    return found
+
+
+def _lines(docs: DataFrame, text_col: str, site_col: str) -> DataFrame:
+    """One row for each different line of a document: hashes of the document and the line, the site, words and marks."""
+    pairs = F.transform("words", lambda word, i: F.xxhash64(word, F.get("words", i + 1)))
     return (
-        lines.where("site IS NOT NULL")
-        .join(wide.select("head", F.lit(1).alias("begins")).distinct(), "head", "left")
-        .join(wide.select("tail", F.lit(1).alias("ends")).distinct(), "tail", "left")
-        .join(wide.where("shared").select("line", F.col("line").alias("common")), "line", "left")
-        .groupBy("document")
-        .agg(F.min(own).alias("low"), F.max(own).alias("high"), F.min("common").alias("first"), F.collect_set("common").alias("common"))
-        .select(F.when(F.col("low").isNull(), F.xxhash64("first")).otherwise(F.xxhash64("low", "high")).alias("kind"), F.explode("common").alias("line"))
-        .distinct()
-        .groupBy("line")
-        .agg(F.count(F.lit(1)).alias("unlike"))
+        docs.select(F.col(site_col).alias("site"), _different_lines(F.col(text_col).cast("string")).alias("lines"))
+        .select("site", _document(F.col("lines")).alias("document"), F.explode("lines").alias("text"))
+        .select("site", "document", F.xxhash64("text").alias("line"), F.split(F.trim("text"), r"\s+").alias("words"))
+        .select("site", "document", "line", F.size("words").alias("n_words"), F.slice(F.array_sort(pairs), 1, MARKS).alias("marks"))
     )
 
 
 def boilerplate_lines(
     docs: DataFrame,
-    id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
     min_sites: int = MIN_SITES,
 ) -> DataFrame:
     """Hashes of boilerplate lines: ``line``, ``documents``, ``sites`` and ``unlike``, the documents without copies.
 
-    ``sites`` is an estimate where it is far from the threshold. Null sites,
-    null texts and blank lines don't count; a document's repeats of a line count once.
+    A line is boilerplate if it stands on ``min_sites`` sites or more, and
+    still in as many documents when near copies count as one. ``sites`` is an
+    estimate where it is far from the threshold. Null sites, null texts and
+    blank lines don't count; a document's repeats of a line count once.
     """
-    lines = saved(_lines(docs, id_col, text_col, site_col).drop("id"))
-    sketched = lines.groupBy("line").agg(
-        F.first("head").alias("head"), F.first("tail").alias("tail"),
-        F.count(F.lit(1)).alias("documents"), F.approx_count_distinct("site", ERROR).alias("sites"),
-    )
-    # Edits thin out the lines of a copied document, so lines on half as many sites tell copies too.
-    possible = saved(sketched.where((F.col("documents") * 2 >= min_sites) & (F.col("sites") * 2 >= min_sites * (1 - NEAR * ERROR))))
-    unclear = (F.col("sites") >= min_sites * (1 - NEAR * ERROR)) & (F.col("sites") < min_sites * (1 + NEAR * ERROR))
+    lines = saved(_lines(docs, text_col, site_col))
+    sketched = lines.groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.approx_count_distinct("site", ERROR).alias("sites"))
+    possible = saved(sketched.where((F.col("documents") >= min_sites) & (F.col("sites") >= min_sites * (1 - NEAR * ERROR))))
     exact = (
-        lines.join(possible.where(unclear).select("line"), "line")
+        lines.join(possible.where(F.col("sites") < min_sites * (1 + NEAR * ERROR)).select("line"), "line")
         .where("site IS NOT NULL")
         .select("line", "site")
         .distinct()
@@ -90,13 +115,20 @@ def boilerplate_lines(
         .agg(F.count(F.lit(1)).alias("exact"))
     )
     wide = saved(
-        possible.join(exact, "line", "left").withColumn("sites", F.coalesce("exact", "sites")).drop("exact")
-        .withColumn("shared", F.col("sites") >= min_sites)
+        possible.join(exact, "line", "left").withColumn("sites", F.coalesce("exact", "sites")).drop("exact").where(F.col("sites") >= min_sites)
     )
-    return (
-        wide.where("shared").join(_unlike_documents(lines, wide).where(F.col("unlike") >= min_sites), "line")
-        .select("line", "documents", "sites", "unlike")
+    holders = saved(lines.where("site IS NOT NULL").join(wide.select("line"), "line").select("document", "line").distinct())
+    copies = _copies(lines.where("site IS NOT NULL"))
+    unlike = (
+        holders.join(copies, "document", "left")
+        .select("line", F.coalesce("kind", "document").alias("kind"))
+        .distinct()
+        .groupBy("line")
+        .agg(F.count(F.lit(1)).alias("unlike"))
     )
+    found = saved(wide.join(unlike.where(F.col("unlike") >= min_sites), "line").select("line", "documents", "sites", "unlike"))
+    discard(lines, possible, wide, holders, copies)
+    return found
 
 
 def remove_boilerplate(
@@ -112,22 +144,32 @@ def remove_boilerplate(
     Returns every row of ``docs`` with all its columns; one that has the name
     of ``removed_col`` is replaced. Null texts stay null, empty ones empty, and a text of nothing
     but boilerplate becomes empty. Rows that repeat an id, or have none, are
-    each cleaned of the lines found in any of them.
+    each cleaned by their own text.
     """
-    found = saved(boilerplate_lines(docs, id_col, text_col, site_col, min_sites).select("line"))
+    found = boilerplate_lines(docs, text_col, site_col, min_sites).select("line")
+    # All columns of the caller are in one struct, so that no name can clash.
+    rows = docs.select(F.struct(*(docs[name] for name in docs.columns)).alias("row"))
+    own = F.col("row").getField
+    keyed = rows.select("row", own(id_col).alias("id"), own(text_col).cast("string").alias("text")).withColumn("document", _document(_different_lines(F.col("text"))))
     hits = (
-        _lines(docs, id_col, text_col, site_col)
+        keyed.select("id", "document", F.explode(_different_lines(F.col("text"))).alias("line"))
+        .withColumn("line", F.xxhash64("line"))
         .join(found, "line")
-        .groupBy(F.col("id").alias("_id"))
-        .agg(F.collect_set("line").alias("_drop"))
+        .groupBy(F.col("id").alias("hit_id"), F.col("document").alias("hit_document"))
+        .agg(F.collect_set("line").alias("hits"))
     )
-    kept = F.filter(F.split(F.col(text_col), "\n"), lambda line: ~F.array_contains("_drop", F.xxhash64(line)))
-    joined = docs.drop(removed_col).join(hits, docs[id_col].eqNullSafe(F.col("_id")), "left")
-    return (
-        joined.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
-        .withColumn(removed_col, F.coalesce(F.size(F.split(text_col, "\n")) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0)))
-        .withColumn(text_col, F.coalesce(F.array_join("_kept", "\n"), F.col(text_col)))
-        .drop("_id", "_drop", "_kept")
+    split = F.split("text", "\n")
+    kept = F.filter(split, lambda line: ~F.array_contains("hits", F.xxhash64(line)))
+    cleaned = keyed.join(hits, F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("document") == F.col("hit_document")), "left").withColumn(
+        "kept", F.when(F.col("hits").isNotNull(), kept)
+    )
+    return cleaned.select(
+        *(
+            (F.coalesce(F.array_join("kept", "\n"), "text") if name == text_col else own(name)).alias(name)
+            for name in docs.columns
+            if name != removed_col
+        ),
+        F.coalesce(F.size(split) - F.when(F.col("kept").isNotNull(), F.size("kept")), F.lit(0)).alias(removed_col),
     )
 
 

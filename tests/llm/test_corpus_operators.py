@@ -6,8 +6,10 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,6 +116,45 @@ def test_licence_phrases_and_expressions(spark):
     assert licenses.evaluate("MIT OR") is None and licenses.evaluate("(MIT") is None and licenses.evaluate("") is None
 
 
+def plain_places(text: str, phrase: str) -> list[int]:
+    found, wanted = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)), phrase.split()
+    return [i for i in range(len(found)) if found[i : i + len(wanted)] == wanted]
+
+
+def test_licence_places_equal_a_plain_search(spark):
+    """Notices among words that begin or end them, other scripts and odd signs."""
+    rng = random.Random(13)
+    parts = [*licenses.NOTICES, "Under the", "MIT", "license", "CC-BY-NC", "version 2", "İ é ſ", "日本 cc", "\0by\n", "under the mit", "K"]
+    rows = [(i, rng.choice([" ", ", "]).join(rng.choices(parts, k=i))) for i in range(60)]
+    for r in licenses.find_licences(spark.createDataFrame(texts(rows), DOCS)).collect():
+        expected = {label: plain_places(rows[r.doc_id][1], phrase) for phrase, label in licenses.NOTICES.items()}
+        assert sorted(r.places) == sorted(place for places in expected.values() for place in places)
+        assert r.notice_labels == sorted(label for label, places in expected.items() if places)
+
+
+def test_longest_licence_phrase_gives_the_label(spark):
+    cases = {
+        "GNU Lesser General Public License version 3": (["lgpl"], 0.5),
+        "GNU Affero General Public License, version 3": (["agpl"], 0.8),
+        "GNU General Public License version 3": (["gpl-3"], 0.7),
+        "Lesser General Public License version 2.1 or General Public License version 2": (["gpl-2", "lgpl"], 0.7),
+    }
+    found = {r.doc_id: r for r in licenses.find_licences(spark.createDataFrame(texts(list(enumerate(cases))), DOCS)).collect()}
+    assert [(found[i].labels, found[i].restriction) for i in range(len(cases))] == list(cases.values())
+
+
+def test_many_licence_notices_take_linear_time():
+    """Sixteen times the notices would take over 200 times as long if each were counted from the beginning."""
+    def seconds(notices: int) -> float:
+        batch = pa.RecordBatch.from_pydict({"id": [1], "text": ["ba ke under the MIT license lo " * notices]})
+        began = time.perf_counter()
+        (found,) = licenses._scan(licenses.NOTICES, licenses.FURTHER_NOTICES)([batch])
+        assert found.column("places").to_pylist() == [list(range(2, 7 * notices, 7))]
+        return time.perf_counter() - began
+
+    assert seconds(80_000) < 60 * min(seconds(5_000) for _ in range(3))
+
+
 def test_benchmark_passages_are_found_with_edits(spark):
     rng = random.Random(2)
     items = [(i, " ".join(words(rng, 40)), "x") for i in range(12)]
@@ -328,6 +369,19 @@ def test_short_boilerplate_goes(spark):
     assert cleaned == {i: "\n" + text.split("\n")[3] for i, text, _ in rows}
 
 
+def test_notice_below_bylines_goes(spark):
+    """Dated bylines begin like each other on all sites, and some are equal; that makes no document a copy of another."""
+    rng = random.Random(11)
+    notice = " ".join(words(rng, 12))
+    rows = []
+    for i in range(100):
+        byline = "Published on 2024-01-05 by the editors" if i % 2 else f"Published on 2024-01-05 by {' '.join(words(rng, 5))}"
+        rows.append((i, "\n".join([byline, f"Published on 2024-01-05 by us: {' '.join(words(rng, 20))}", notice]), f"site{i % 25}"))
+    frame = spark.createDataFrame([(*row, "own") for row in rows], "doc_id long, text string, source string, _id string")
+    cleaned = boilerplate.remove_boilerplate(frame).collect()
+    assert len(cleaned) == 100 and all(notice not in r.text and r._id == "own" and r.lines_removed == 1 + r.doc_id % 2 for r in cleaned)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates.near_duplicates(docs).count() == 0

@@ -85,8 +85,8 @@ def _lines(docs: DataFrame, text_col: str, site_col: str) -> DataFrame:
     return (
         docs.select(F.col(site_col).alias("site"), _different_lines(F.col(text_col).cast("string")).alias("lines"))
         .select("site", _document(F.col("lines")).alias("document"), F.explode("lines").alias("text"))
-        .select("site", "document", F.xxhash64("text").alias("line"), F.split(F.trim("text"), r"\s+").alias("words"))
-        .select("site", "document", "line", F.size("words").alias("n_words"), F.slice(F.array_sort(pairs), 1, MARKS).alias("marks"))
+        .select("site", "document", F.xxhash64("text").alias("line"), F.split(F.trim("text"), " ").alias("words"))
+        .select("site", "document", "line", F.size("words").alias("n_words"), F.slice(F.sort_array(pairs), 1, MARKS).alias("marks"))
     )
 
 

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Strings of 16 letters or more from the alphabets of keys, at their full length.
@@ -48,28 +48,57 @@ def _share(text: Column, kind: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{kind}]", "")) / F.length(text)
 
 
+def _matches(texts: DataFrame, pattern: str, assigned: bool) -> DataFrame:
+    """Every match of ``pattern`` in each ``row``: ``candidate``, its place ``at`` from 0, and the text ``before`` and ``after``.
+
+    What lies between matches is cut out once, and places are sums of the
+    lengths before them, so no text is searched again for each match.
+    """
+    lead = F.regexp_extract_all("text", F.lit(pattern), F.lit(1)) if assigned else F.array().cast("array<string>")
+    cut = texts.select(
+        "row", F.split("text", pattern).alias("gaps"), F.regexp_extract_all("text", F.lit(pattern), F.lit(0)).alias("matches"), lead.alias("leads")
+    ).where(F.size("matches") > 0)
+    left, right = (lambda text: F.substring(text, 1, AROUND)), (lambda text: F.right(text, F.lit(AROUND)))
+    nothing = F.lit("")
+    parts = F.transform(
+        "matches",
+        lambda match, i: F.struct(
+            match.alias("match"),
+            F.coalesce(F.get("leads", i), nothing).alias("lead"),
+            F.length(F.get("gaps", i)).cast("long").alias("gap"),
+            F.concat(right(F.coalesce(F.get("matches", i - 1), nothing)), right(F.get("gaps", i))).alias("before"),
+            F.concat(left(F.get("gaps", i + 1)), left(F.coalesce(F.get("matches", i + 1), nothing))).alias("after"),
+        ),
+    )
+    so_far = Window.partitionBy("row").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        cut.select("row", F.posexplode(parts).alias("place", "part"))
+        .select("row", "place", "part.*")
+        .withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
+        .withColumn("candidate", F.expr("substring(match, length(lead) + 1)"))
+        .select(
+            "row", "candidate", F.lit(not assigned).alias("bare"), (F.col("end") - F.length("candidate")).alias("at"),
+            right(F.concat("before", "lead")).alias("before"), left("after").alias("after"),
+        )
+    )
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
     """All different candidate strings of whole texts, with their features.
 
     Returns the id column, ``candidate``, ``first_char`` (where it first
-    stands, or is first assigned to a credential word, from 0), ``before``, ``after`` and a column for each of
-    ``FEATURES``. Null and empty texts have none; a null path counts as empty.
+    stands, or is first assigned to a credential word, from 0), ``before`` and ``after`` (up to ``AROUND`` letters,
+    no further than the neighbouring candidates) and a column for each of ``FEATURES``. Null and empty texts have none; a null path counts as empty.
     Rows that repeat are reported each. Other columns are ignored.
     """
-    text = F.col("text")
+    texts = docs.select(
+        F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path")
+    ).select(F.struct(F.monotonically_increasing_id().alias("number"), "id", "path").alias("row"), "text")
+    first = F.min(F.struct("bare", "at", "before", "after")).alias("first")
     found = (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"))
-        .withColumn("long", F.array_distinct(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))))
-        .withColumn("lead", F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(1)))
-        .withColumn("value", F.regexp_extract_all(text, F.lit(ASSIGNED), F.lit(3)))
-        .where(F.size("long") + F.size("value") > 0)
-        .withColumn("candidate", F.explode(F.array_union("value", "long")))
-        .withColumn("lead", F.expr("coalesce(get(lead, int(array_position(value, candidate)) - 1), '')"))
-        .withColumn("at", F.expr("instr(text, concat(lead, candidate)) + length(lead)"))
-        .drop("long", "value", "lead")
-        .withColumn("before", F.expr(f"substring(text, greatest(at - {AROUND}, 1), least(at - 1, {AROUND}))"))
-        .withColumn("after", F.expr(f"substring(text, at + length(candidate), {AROUND})"))
-        .drop("text")
+        _matches(texts, ASSIGNED, True).unionByName(_matches(texts, CANDIDATE, False))
+        .groupBy("row", "candidate").agg(first)
+        .select("row.id", "row.path", "candidate", "first.at", "first.before", "first.after")
     )
     word, near = F.col("candidate"), F.lower("before")
     changes = "(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]|(?<=[a-z])[A-Z]|(?<=[A-Z])[a-z]"
@@ -87,7 +116,7 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         "quoted": near.rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]"),
     }
     return found.select(
-        F.col("id").alias(id_col), "candidate", (F.col("at") - 1).alias("first_char"), "before", "after",
+        F.col("id").alias(id_col), "candidate", F.col("at").cast("int").alias("first_char"), "before", "after",
         *(value.cast("double").alias(name) for name, value in features.items()),
     )
 

@@ -292,6 +292,23 @@ def test_every_assigned_value_is_a_candidate(spark):
         assert all(r.secret_word == r.assigned == 1 for r in own if len(r.candidate) < 16)
 
 
+def test_long_strings_stand_where_a_plain_search_finds_them(spark):
+    """Also in a text with thousands of them, beside signs of several bytes, and in rows that repeat."""
+    rng = random.Random(14)
+    parts = ["é😀", "ba", "\n", "ke,", "0123456789abcdef", "kelomiNURAsotuVIze", "a" * 70, "日本"]
+    rows = [(i % 30, " ".join(rng.choices(parts, k=i % 30))) for i in range(60)]
+    rows.append((100, "".join(f"made/up/{i:09d}😀" for i in range(20_000))))
+    found = spark.createDataFrame(texts(rows), DOCS)
+    expected = []
+    for i, text in rows:
+        places = {}
+        for match in re.finditer(secrets.CANDIDATE, text):
+            places.setdefault(match[0], match.start())
+        expected += [(i, value, at, text[max(at - 1, 0) : at], text[at + len(value) :][:1]) for value, at in places.items()]
+    own = secrets.find_candidates(found).select("doc_id", "candidate", "first_char", "before", "after").collect()
+    assert sorted((r.doc_id, r.candidate, r.first_char, r.before[-1:], r.after[:1]) for r in own) == sorted(expected)
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
     cases = {

@@ -123,8 +123,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     full = lambda name: sets.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_set"))
     alike = F.expr("aggregate(zip_with(a_head.sketch, b_head.sketch, (x, y) -> int(x = y)), 0, (s, x) -> s + x)")
     few, many = F.least("a_head.n_shingles", "b_head.n_shingles"), F.greatest("a_head.n_shingles", "b_head.n_shingles")
+    # Dealt by both keys before the joins, so that the rows of a frequent centre can be split among tasks.
     likely = saved(
-        pairs.distinct()
+        pairs.repartition("a", "b").distinct()
         .join(side("a"), "a")
         .join(side("b"), "b")
         .where((few * 100 >= many * percent) & (alike >= LEAST_EQUAL))

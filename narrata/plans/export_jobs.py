@@ -1,4 +1,4 @@
-"""Jobs over successive complaint exports: ingest, history, the live store, response report.
+"""Jobs over successive complaint exports: ingest, history, the live store, features, response report.
 
 The export store holds every line of every export, parsed once. A later run
 parses only exports that are new or have changed.
@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.functions.dates import month_start, parse_record_date
+from narrata.functions.text import is_blank, prepare_text
+from narrata.operators.annotate import Lexicons, annotate
+from narrata.operators.features import doc_term_counts, fit_vocabulary, tfidf_long
 from narrata.operators.history import current_records, record_versions
+from narrata.plans.project import KEY
 from narrata.sources.exports import LINE_SCHEMA, parse_lines
 from narrata.sources.records import FLAT_COLUMNS
 from narrata.sources.tables import read_table, table_path
@@ -25,6 +29,14 @@ from narrata.workspace import Workspace
 EXPORTS = "complaint_exports"
 
 
+def merges(store: Workspace) -> int:
+    """How many merges the export store has seen."""
+    done = 0
+    while store.has(f"merges/{done + 1}"):
+        done += 1
+    return done
+
+
 def merge_exports(lines: DataFrame, store: Workspace) -> DataFrame:
     """Add the exports among ``lines`` to the store and return all its parsed lines.
 
@@ -33,9 +45,7 @@ def merge_exports(lines: DataFrame, store: Workspace) -> DataFrame:
     lie in one table, partitioned by ``readable``, so the unreadable ones form
     a quarantine table that scans of the records never touch.
     """
-    number = 1
-    while store.has(f"merges/{number}"):
-        number += 1
+    number = merges(store) + 1
     stored = store.json(f"merges/{number - 1}", dict) if number > 1 else {}
     # One small row per export; only two narrow columns are read for it.
     sizes = lines.groupBy("export_id").agg(F.count(F.lit(1)).alias("n"), F.max("line_id").alias("last")).collect()
@@ -56,10 +66,13 @@ def merge_exports(lines: DataFrame, store: Workspace) -> DataFrame:
     return reduce(DataFrame.unionByName, [read(b).where(F.col("export_id").cast("string").isin(ids)) for b, ids in exports.items()])
 
 
+def export_store(spark: SparkSession, data_dir: str) -> Workspace:
+    return Workspace.for_stream(spark, "exports", table_path(data_dir, EXPORTS))
+
+
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the exports that have arrived so far, parsed."""
-    store = Workspace.for_stream(spark, "exports", table_path(data_dir, EXPORTS))
-    return merge_exports(read_table(spark, data_dir, EXPORTS), store)
+    return merge_exports(read_table(spark, data_dir, EXPORTS), export_store(spark, data_dir))
 
 
 def ingest_json_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,3 +147,52 @@ def stream_complaint_store(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", 100).parquet(stream_path(spark, source))
     store = Workspace.for_stream(spark, "current_complaints", source)
     return run_complaint_store(lines, store).select("export_id", *FLAT_COLUMNS)
+
+
+def prepare_narratives(records: DataFrame, lexicons: Lexicons, ws: Workspace, through: int) -> DataFrame:
+    """``(complaint_id, digest, all_tokens)`` of all ``records`` that carry a narrative.
+
+    ``through`` numbers the state of the records. Texts and tokens of the latest
+    earlier state are taken over wherever the narrative is the same, so only new
+    and changed ones are cleaned and annotated. Documents whose narrative is
+    gone don't come along.
+    """
+    before = next((n for n in range(through - 1, 0, -1) if ws.has(f"tokens/through={n}")), None)
+    same = [KEY, "digest"]
+
+    def corpus() -> DataFrame:
+        raw = F.col("complaint_what_happened")
+        narratives = records.where(~is_blank(raw)).select(F.col("_id").alias(KEY), F.sha2(raw, 256).alias("digest"), raw.alias("raw"))
+        if before is None:
+            return narratives.select(*same, prepare_text(F.col("raw")).alias("text"))
+        earlier = ws.spark.read.parquet(ws.path(f"corpus/through={before}"))
+        text = F.when(F.col("text").isNull(), prepare_text(F.col("raw"))).otherwise(F.col("text"))
+        return narratives.join(earlier, same, "left").select(*same, text.alias("text"))
+
+    def tokens() -> DataFrame:
+        documents = ws.table(f"corpus/through={through}", corpus)
+        if before is None:
+            return annotate(documents, lexicons, keep=["digest"]).select(*same, "all_tokens")
+        earlier = ws.spark.read.parquet(ws.path(f"tokens/through={before}"))
+        changed = documents.join(earlier, same, "left_anti")
+        fresh = annotate(changed, lexicons, keep=["digest"]).select(*same, "all_tokens")
+        return earlier.join(documents.select(*same), same, "left_semi").unionByName(fresh)
+
+    return ws.table(f"tokens/through={through}", tokens)
+
+
+def update_features_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF features of the complaints as the latest export left them.
+
+    Each run prepares only the narratives that changed since the one before.
+    New lexicons or a new version of this library prepare all of them again.
+    """
+    lines = export_lines(spark, data_dir).where("readable")
+    through = merges(export_store(spark, data_dir))
+    tables = ["stop_words", "lemma_forms", "pos_lexicon"]
+    ws = Workspace.for_inputs(spark, [table_path(data_dir, t) for t in tables], {"features_of": table_path(data_dir, EXPORTS)})
+    lexicons = Lexicons.from_tables(*[read_table(spark, data_dir, t) for t in tables])
+    records = current_records(lines.select("_id", "export_id", "line_id", "complaint_what_happened"))
+    docs = prepare_narratives(records, lexicons, ws, through)
+    vocabulary = ws.table(f"vocabulary/through={through}", lambda: fit_vocabulary(docs, docs.count()))
+    return ws.table(f"features/through={through}", lambda: tfidf_long(doc_term_counts(docs), vocabulary))

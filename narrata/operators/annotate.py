@@ -3,9 +3,8 @@
 Lexicons are tables, not in-process dictionaries: stop words, lemma forms and
 part-of-speech tags are normalised to one value per key and joined to the
 exploded tokens with size-checked broadcast hash joins. Tokens are then
-regrouped per document in their original order. When the input comes
-straight from the corpus job it is already hash-partitioned by complaint id,
-so the regrouping needs no further shuffle.
+regrouped per document in their original order. Where the input is already
+hash-partitioned by its key, the regrouping needs no further shuffle.
 """
 
 from __future__ import annotations

@@ -32,6 +32,10 @@ DIFFER_PREFIX = " Make it differ from: "
 
 DEFAULT_BUDGET = 5_000
 DEFAULT_CHUNK_BYTES = 2 * 1024**3
+# Answers that a task journals one by one before it merges their files.
+MERGED_ANSWERS = 64
+# Requests of a theme whose sizes one task adds up.
+BLOCK_REQUESTS = 100_000
 
 TextModel = Callable[[str, dict], str]
 
@@ -74,6 +78,7 @@ def run_generation(plan: DataFrame, model: TextModel, journal_root: str) -> Data
         answers = {int(r.sample_idx): (r.complaint, r.status) for r in done.itertuples()} if len(done) else {}
         latest = None
         rows = []
+        written = {}
         for idx in pdf["sample_idx"].astype(int):
             prompt = render_prompt(theme, latest)
             if idx in answers:
@@ -85,34 +90,41 @@ def run_generation(plan: DataFrame, model: TextModel, journal_root: str) -> Data
                     status = "ok" if text else "empty"
                 except Exception:
                     text, status = "", "failed"
-                journal.write(
-                    group,
-                    pd.DataFrame({"sample_idx": [idx], "complaint": [text if status == "ok" else None], "status": [status]}),
-                )
+                answer = pd.DataFrame({"sample_idx": [idx], "complaint": [text if status == "ok" else None], "status": [status]})
+                written[journal.write(group, answer)] = answer
+                if len(written) == MERGED_ANSWERS:
+                    journal.merge(group, written)
+                    written = {}
             if status == "ok":
                 latest = text
             rows.append((theme_id, theme, idx, prompt, text if status == "ok" else None, status))
+        if len(written) > 1:
+            journal.merge(group, written)
         return pd.DataFrame(rows, columns=["theme_id", "theme", "sample_idx", "prompt", "complaint", "status"])
 
     return plan.groupBy("theme_id", "theme").applyInPandas(chain, LOG_SCHEMA)
 
 
-def sized_chunks(log: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+def sized_chunks(
+    log: DataFrame, chunk_bytes: int = DEFAULT_CHUNK_BYTES, block_requests: int = BLOCK_REQUESTS
+) -> DataFrame:
     """Kept replies with ``bytes`` and ``chunk = 1 + floor(S / chunk_bytes)``.
 
     ``S`` sums the bytes of kept rows before each row, ordered by theme id
-    and then request index. It is a per-theme running sum plus the bytes of
-    all earlier themes, taken from a table of one row per theme.
+    and then request index. It is a running sum within a block of
+    ``block_requests`` requests plus the bytes of all earlier blocks, taken
+    from a table of one row per block, so no task sees a whole theme.
     """
     kept = log.where(F.col("status") == "ok").withColumn(
         "bytes", (utf8_bytes(F.col("theme")) + utf8_bytes(F.col("complaint"))).cast("long")
-    )
-    w = Window.partitionBy("theme_id").orderBy("sample_idx").rowsBetween(Window.unboundedPreceding, -1)
+    ).withColumn("_block", F.floor(F.col("sample_idx") / F.lit(block_requests)))
+    block = ["theme_id", "_block"]
+    w = Window.partitionBy(*block).orderBy("sample_idx").rowsBetween(Window.unboundedPreceding, -1)
     within = kept.withColumn("_before", F.coalesce(F.sum("bytes").over(w), F.lit(0)))
-    totals = kept.groupBy("theme_id").agg(F.sum("bytes").alias("_t"))
-    earlier = Window.orderBy("theme_id").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier), F.lit(0))).select("theme_id", "_off")
-    out = within.join(F.broadcast(offsets), "theme_id")
+    totals = kept.groupBy(*block).agg(F.sum("bytes").alias("_t"))
+    earlier = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(earlier), F.lit(0))).select(*block, "_off")
+    out = within.join(offsets, block)
     s = F.col("_off") + F.col("_before")
     return out.select(
         "theme_id",

@@ -104,11 +104,11 @@ class ComplaintProject:
         return int(self.ws.json("corpus_size", lambda: {"n": self.corpus().count()})["n"])
 
     def annotated(self) -> DataFrame:
-        # Annotating the corpus plan (not the written table) reuses its
-        # partitioning by complaint id, so regrouping tokens adds no shuffle.
+        # The written texts are partitioned by complaint id before they are split,
+        # so regrouping the far larger table of tokens adds no shuffle.
         return self.ws.table(
             "annotated",
-            lambda: annotate(build_corpus(self.spread_records()), self.lexicons, key=KEY, keep=["category"]),
+            lambda: annotate(self.corpus().repartition(KEY), self.lexicons, key=KEY, keep=["category"]),
         )
 
     # Features --------------------------------------------------------------

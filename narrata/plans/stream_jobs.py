@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.operators import scoring as sc
+from narrata.operators.bundle import Bundle
 from narrata.plans.project import ComplaintProject, project_bundle
 from narrata.sources.records import FLAT_COLUMNS
 from narrata.sources.tables import table_path
@@ -38,8 +39,17 @@ def stream_distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sink(spark, sink, rs.REQUEST_SCHEMA).select(*rs.REQUEST_SCHEMA.names)
 
 
-def _score_batch(p: ComplaintProject):
-    bundle = project_bundle(p)
+def _stream_bundle(p: ComplaintProject, model: str) -> Bundle:
+    """The models that request streams score with, kept as they were when the first stream began.
+
+    A refit renumbers topics, so results of one stream must come from one fit.
+    """
+    ws = Workspace.for_stream(p.spark, "request_models", table_path(p.data_dir, "scoring_requests"), model)
+    return ws.artefact("bundle", lambda path: project_bundle(p).save(path), lambda path: Bundle.load(p.spark, path))
+
+
+def _score_batch(p: ComplaintProject, model: str):
+    bundle = _stream_bundle(p, model)
     names = p.table("topic_names")
 
     def score(batch: DataFrame) -> DataFrame:
@@ -55,12 +65,16 @@ def _score_batch(p: ComplaintProject):
 SCORED_SCHEMA = "request_id bigint, prediction int, label string, confidence double"
 
 
-def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests as they arrive into a results table, once per request."""
+def score_request_stream(spark: SparkSession, data_dir: str, model: str = "first") -> DataFrame:
+    """Score requests as they arrive into a results table, once per request.
+
+    New exports and new code don't restart the stream or change its models. A new
+    name for ``model`` starts a stream over all requests with the models of today.
+    """
     p = ComplaintProject(spark, data_dir)
-    score = _score_batch(p)
+    score = _score_batch(p, model)
     columns = [REQ, "prediction", "label", "confidence"]
-    sink = _run_requests(spark, data_dir, "scored_requests", lambda requests: score(requests).select(*columns), p.ws.root)
+    sink = _run_requests(spark, data_dir, "scored_requests", lambda requests: score(requests).select(*columns), model)
     return read_sink(spark, sink, SCORED_SCHEMA).select(*columns)
 
 
@@ -75,17 +89,20 @@ def stream_request_counts_by_hour(spark: SparkSession, data_dir: str) -> DataFra
     return rs.sum_partials(partials, ["window_start", "channel"])
 
 
-def stream_hourly_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored requests per UTC hour of submission and predicted topic, kept live."""
+def stream_hourly_topic_counts(spark: SparkSession, data_dir: str, model: str = "first") -> DataFrame:
+    """Scored requests per UTC hour of submission and predicted topic, kept live.
+
+    ``model`` is that of ``score_request_stream``.
+    """
     p = ComplaintProject(spark, data_dir)
-    score = _score_batch(p)
+    score = _score_batch(p, model)
 
     def count(requests: DataFrame) -> DataFrame:
         scored = score(requests).join(requests.select(REQ, "submitted_at"), REQ)
         keys = [rs.hour_window("submitted_at"), F.col("prediction"), F.col("label")]
         return rs.partial_counts(scored, keys, ["window_start", "prediction", "label"])
 
-    sink = _run_requests(spark, data_dir, "hourly_topic_counts", count, p.ws.root)
+    sink = _run_requests(spark, data_dir, "hourly_topic_counts", count, model)
     partials = read_sink(spark, sink, "window_start timestamp, prediction int, label string, requests bigint")
     return rs.sum_partials(partials, ["window_start", "prediction", "label"]).select(
         "window_start", "prediction", "label", "requests"

@@ -33,6 +33,8 @@ REQUEST_SCHEMA = T.StructType(
     ]
 )
 
+LEDGER_SCHEMA = "request_id bigint, batch_id int, received_day date"
+
 
 def stream_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts.
@@ -61,15 +63,22 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int =
 def first_deliveries(batch: DataFrame, ledger: str, batch_id: int) -> DataFrame:
     """The requests of a batch that no earlier batch held, each once.
 
-    ``ledger`` holds the ids of earlier batches by day of arrival. A replayed
-    batch ignores its own entries, so it gives the same requests again.
+    ``ledger`` holds the ids of earlier batches by day of arrival, and only the
+    days that occur in the batch are read; requests without a time of arrival
+    share a day of their own. A replayed batch ignores its own entries, so it
+    gives the same requests again.
     """
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(["request_id", "received_at"])
     if not path_exists(spark, ledger) or not any_batch(spark, ledger):
         return fresh
-    seen = spark.read.parquet(ledger).where(F.col("batch_id") < batch_id)
-    same = (F.col("b.received_day") == F.to_date("f.received_at")) & F.col("b.request_id").eqNullSafe(F.col("f.request_id"))
+    day = F.col("received_day")
+    # One row per calendar day; as literals, they prune the ledger's folders.
+    days = [r[0] for r in batch.select(F.to_date("received_at")).distinct().collect()]
+    occurs = day.isin([d for d in days if d is not None])
+    seen = spark.read.schema(LEDGER_SCHEMA).parquet(ledger).where(F.col("batch_id") < batch_id)
+    seen = seen.where(occurs | day.isNull() if None in days else occurs)
+    same = F.col("b.received_day").eqNullSafe(F.to_date("f.received_at")) & F.col("b.request_id").eqNullSafe(F.col("f.request_id"))
     return fresh.alias("f").join(seen.alias("b"), same, "left_anti")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -124,3 +126,38 @@ def test_rerun_over_the_same_texts_calls_no_model(spark, scratch):
     assert seen.value == calls
     plain = zs.label_scores(df, "k", "t", labels, scorer).collect()
     assert sorted((r["k"], tuple(r["scores"])) for r in plain) == first
+
+
+def test_merged_answers_survive_a_crash(spark, scratch):
+    """The worker dies during the 70th call; only that call is made again."""
+
+    def model(prompt, request):
+        mark = f"{scratch}/calls-{request['sample_idx']}"
+        again = os.path.exists(mark)
+        with open(mark, "a") as calls:
+            calls.write("x")
+        if request["sample_idx"] == 70 and not again:
+            raise SystemExit(1)
+        return f"reply {request['sample_idx']}"
+
+    plan = gen.generation_plan(themes(spark, 1), 130)
+    with pytest.raises(Exception):
+        gen.run_generation(plan, model, f"{scratch}/j").collect()
+    log = gen.run_generation(plan, model, f"{scratch}/j").collect()
+    assert sorted((r["sample_idx"], r["complaint"]) for r in log) == [(i, f"reply {i}") for i in range(1, 131)]
+    assert {i for i in range(1, 131) if os.path.getsize(f"{scratch}/calls-{i}") > 1} == {70}
+    files = [f for _, _, names in os.walk(f"{scratch}/j") for f in names if f.endswith(".parquet")]
+    assert len(files) < 10
+
+
+def test_chunks_do_not_depend_on_blocks(spark):
+    rows = [(t, f"theme {t}", i, "p", "x" * (i * 7 % 11), "ok" if i % 5 else "failed") for t in range(3) for i in range(1, 40)]
+    log = spark.createDataFrame(rows, gen.LOG_SCHEMA)
+    size, expected = 0, []
+    for t, theme, i, _, text, status in rows:
+        if status == "ok":
+            expected.append((t, i, 1 + size // 50))
+            size += len(theme) + len(text)
+    for block in (1, 7, 1000):
+        found = gen.sized_chunks(log, 50, block).select("theme_id", "sample_idx", "chunk")
+        assert sorted(map(tuple, found.collect())) == expected

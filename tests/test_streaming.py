@@ -7,7 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
+from narrata import workspace
 from narrata.plans import model_jobs, stream_jobs
+from narrata.plans.project import ComplaintProject
 from narrata.streaming import requests as rs
 from narrata.streaming.sinks import publish_batch, read_sink
 
@@ -68,3 +70,27 @@ def test_arriving_requests_are_labelled_once(spark, scratch):
         assert seen.value == 2 * (turn + 1)
     assert {r.request_id: r.label for r in result} == {0: "loan", 1: "card", 2: "card", 3: "loan"}
     assert len(result) == 4
+
+
+def test_only_days_of_the_batch_are_read(spark, scratch):
+    ledger = f"{scratch}/ledger"
+    earlier = "(1, date'2024-01-01'), (2, date'2024-01-02'), (3, null)"
+    publish_batch(spark.sql(f"SELECT * FROM VALUES {earlier} AS t(request_id, received_day)"), ledger, 0, ["received_day"])
+    batch = "(1, timestamp'2024-01-01 10:00:00'), (3, null), (4, null), (2, timestamp'2024-01-01 11:00:00')"
+    fresh = rs.first_deliveries(
+        spark.sql(f"SELECT bigint(request_id), received_at FROM VALUES {batch} AS t(request_id, received_at)"), ledger, 1
+    )
+    assert sorted(r.request_id for r in fresh.collect()) == [2, 4]
+    dated = rs.first_deliveries(spark.sql("SELECT 1L AS request_id, timestamp'2024-01-01' AS received_at"), ledger, 1)
+    plan = dated._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "2024-01-01" in plan.split("PartitionFilters", 1)[1].split("PushedFilters")[0]
+    assert dated.count() == 0
+
+
+def test_new_code_does_not_restart_a_stream(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.001"
+    first = sorted(stream_jobs.score_request_stream(spark, folder).collect())
+    monkeypatch.setattr(workspace, "_CODE_SIGNATURE", "a later version")
+    assert sorted(stream_jobs.score_request_stream(spark, folder).collect()) == first
+    # Nothing was fitted for the later version, as the stream keeps its models.
+    assert not ComplaintProject(spark, folder).ws.has("models/bundle")

@@ -7,15 +7,20 @@ topics, do not depend on how the input happened to be laid out.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from narrata.operators.tasks import ship_by_value
 
 @dataclass(frozen=True)
 class LdaSettings:
@@ -68,14 +73,80 @@ def topic_mixtures(model: LocalLDAModel, features: DataFrame, key: str, features
     return scored.select(key, weights).withColumn("topic", dominant_topic(F.col("topic_weights")))
 
 
+def digamma(x: np.ndarray) -> np.ndarray:
+    """Derivative of the logarithm of the gamma function, for positive ``x``."""
+    x = np.array(x, np.float64)
+    below = np.zeros_like(x)
+    for _ in range(8):
+        below += 1 / x
+        x += 1
+    square = 1 / (x * x)
+    return np.log(x) - 0.5 / x - square * (1 / 12 - square * (1 / 120 - square * (1 / 252 - square / 240))) - below
+
+
+_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+
+def _document_bounds(alpha: np.ndarray, word_topics):
+    """Sums, for each batch, the bounds on its documents' log-likelihoods."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = word_topics.value
+        for batch in batches:
+            terms, counts, mixture = (batch.column(name) for name in ("terms", "counts", "mixture"))
+            sizes = np.diff(terms.offsets.to_numpy())
+            terms, counts = terms.flatten().to_numpy(), counts.flatten().to_numpy()
+            document = np.repeat(np.arange(len(sizes)), sizes)
+            # The weights that inference gives a document's topics sum to those of its terms and alpha.
+            total = np.bincount(document, counts, len(sizes)) + alpha.sum()
+            gamma = mixture.flatten().to_numpy().reshape(len(sizes), -1) * total[:, None]
+            topics = digamma(gamma) - digamma(total)[:, None]
+            likelihood = np.full(len(terms), -np.inf)
+            for k in range(len(alpha)):
+                likelihood = np.logaddexp(likelihood, topics[document, k] + words[terms, k])
+            bound = (counts * likelihood).sum() + ((alpha - gamma) * topics).sum() + _log_gamma(gamma).sum()
+            bound += len(sizes) * (math.lgamma(alpha.sum()) - _log_gamma(alpha).sum()) - _log_gamma(total).sum()
+            yield pa.RecordBatch.from_arrays([pa.array([bound])], ["bound"])
+
+    return run
+
+
+def log_likelihood(model: LocalLDAModel, features: DataFrame, features_col: str) -> float:
+    """Variational lower bound on the log-likelihood of all documents.
+
+    The value of ``LocalLDAModel.logLikelihood``, which weighs the whole
+    vocabulary anew for each document; here a document costs only its own terms.
+    """
+    ship_by_value()
+    model = model.copy({model.featuresCol: features_col})
+    alpha = model.estimatedDocConcentration().toArray()
+    weights = model.topicsMatrix().toArray()
+    eta = model.getTopicConcentration() if model.isDefined("topicConcentration") else 1 / len(alpha)
+    words = digamma(weights) - digamma(weights.sum(axis=0))
+
+    vector = F.unwrap_udt(features_col)
+    places = F.coalesce(vector["indices"], F.transform(vector["values"], lambda _, i: i))
+    entries = F.filter(F.arrays_zip(places.alias("term"), vector["values"].alias("count")), lambda e: e["count"] != 0)
+    scored = model.transform(features.select(features_col)).select(
+        entries.alias("entries"), vector_to_array("topic_distribution").alias("mixture")
+    )
+    documents = scored.where(F.size("entries") > 0).select(
+        F.col("entries.term").alias("terms"), F.col("entries.count").alias("counts"), "mixture"
+    )
+    shared = features.sparkSession.sparkContext.broadcast(words)
+    of_documents = documents.mapInArrow(_document_bounds(alpha, shared), "bound double").agg(F.sum("bound")).first()[0]
+    of_topics = ((eta - weights) * words).sum() + _log_gamma(weights).sum() - weights.size * math.lgamma(eta)
+    of_topics += len(alpha) * math.lgamma(eta * len(weights)) - _log_gamma(weights.sum(axis=0)).sum()
+    return float((of_documents or 0.0) + of_topics)
+
+
 def lda_quality(model: LocalLDAModel, features: DataFrame, features_col: str, total_weight: float) -> dict:
     """Variational bound on the log-likelihood and the log-perplexity it implies.
 
     ``total_weight`` is the sum of all feature values, taken from the long
     TF-IDF table so no corpus-wide vector is ever densified.
     """
-    model = model.copy({model.featuresCol: features_col})
-    ll = float(model.logLikelihood(features.select(features_col)))
+    ll = log_likelihood(model, features, features_col)
     return {
         "log_likelihood": ll,
         "total_weight": float(total_weight),

@@ -38,6 +38,17 @@ def test_planted_topics_are_recovered(spark):
     assert all(abs(r["s"] - 1.0) < 1e-9 for r in weights)
 
 
+def test_log_likelihood_equals_mllib_and_counts_only_own_terms(spark):
+    rng = random.Random(7)
+    rows = [(str(d), [f"w{int(rng.random() ** 2 * 200)}" for _ in range(rng.randrange(60))]) for d in range(300)]
+    docs = spark.createDataFrame(rows, "complaint_id string, all_tokens array<string>")
+    feats = fx.vectorizer(fx.fit_vocabulary(docs, len(rows))).transform(docs)
+    model = tp.fit_lda(feats, tp.LdaSettings(), "tfidf", "complaint_id", 4)
+    expected = model.copy({model.featuresCol: "tfidf"}).logLikelihood(feats)
+    # Inference starts at random and stops near its end, so two runs differ a little.
+    assert tp.log_likelihood(model, feats, "tfidf") == pytest.approx(expected, rel=1e-4)
+
+
 def predictions(spark, pairs, model="m"):
     return spark.createDataFrame([(model, str(i), a, b) for i, (a, b) in enumerate(pairs)], "model string, complaint_id string, label int, prediction int")
 

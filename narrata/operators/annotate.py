@@ -1,26 +1,35 @@
 """Token annotation: split, drop stop words, lemmatise, tag, pair and merge.
 
-Lexicons are tables, not in-process dictionaries: stop words, lemma forms and
-part-of-speech tags are normalised to one value per key and joined to the
-exploded tokens with size-checked broadcast hash joins. Tokens are then
-regrouped per document in their original order. Where the input is already
-hash-partitioned by its key, the regrouping needs no further shuffle.
+Lexicons are tables: stop words, lemma forms and part-of-speech tags, normalised
+to one value per key. Up to a size that every task can hold they are broadcast,
+and whole documents are looked up in Arrow batches, so no document is ever
+taken apart into rows. Larger ones are joined to the exploded tokens, which are
+then regrouped per document in their original order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from narrata.functions.text import ASCII_SPACE
 from narrata.operators.sizing import DEFAULT_BROADCAST_ROWS, broadcast_if_small
+from narrata.operators.tasks import ship_by_value
 
 # Part-of-speech tags whose lemmas are kept as features; matched exactly.
 SELECTED_TAGS = ["NN", "JJ", "VB", "RB"]
 # Tag for lemmas the lexicon does not know.
 DEFAULT_TAG = "NN"
+# Documents that a task looks up at a time.
+SLICE_ROWS = 1_000
 
 
 @dataclass
@@ -63,6 +72,19 @@ class Lexicons:
             self._sides = (max_rows, sides)
         return self._sides[1]
 
+    def dictionaries(self, max_rows: int = DEFAULT_BROADCAST_ROWS) -> Broadcast | None:
+        """The lexicons' columns, broadcast to Python tasks once per lexicon set; None if one exceeds ``max_rows``."""
+        cached = getattr(self, "_dictionaries", None)
+        if cached is None or cached[0] != max_rows:
+            # One row more than allowed tells that a lexicon is too large.
+            tables = [d.limit(max_rows + 1).toArrow() for d in (self.stop_words, self.lemmas, self.tags)]
+            shared = None
+            if all(t.num_rows <= max_rows for t in tables):
+                columns = {name: t.column(name).cast(pa.string()).combine_chunks() for t in tables for name in t.column_names}
+                shared = self.stop_words.sparkSession.sparkContext.broadcast(columns)
+            self._dictionaries = cached = (max_rows, shared)
+        return cached[1]
+
     def save(self, path: str, overwrite: bool = False) -> None:
         mode = "overwrite" if overwrite else "errorifexists"
         self.stop_words.write.mode(mode).parquet(f"{path}/stop_words")
@@ -101,20 +123,54 @@ def merged_tokens(selected: Column, bigrams: Column) -> Column:
     return F.split(joined, " ", -1)
 
 
-def annotate(
-    docs: DataFrame,
-    lexicons: Lexicons,
-    key: str = "complaint_id",
-    text_col: str = "text",
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    keep: list[str] | None = None,
-) -> DataFrame:
-    """Annotate ``docs`` into ``(key, n_tokens, lemmas, bigrams, tags, selected, all_tokens)``.
-
-    ``keep`` lists further columns of ``docs`` carried through unchanged.
-    Documents with no token keep their row, with empty arrays.
-    """
-    keep = keep or []
+def _looked_up(lexicons: Broadcast):
+    """Turns batches with a last column ``text`` into the same rows with their tokens looked up instead."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = lexicons.value
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                text = part.column("text").cast(pa.string())
+                split = pc.ascii_split_whitespace(pc.fill_null(text, ""))
+                flat = split.flatten()
+                ends = np.append(0, np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False))).astype(np.int64)
+
+                def kept_ends(kept: np.ndarray, ends: np.ndarray) -> np.ndarray:
+                    return np.append(0, np.cumsum(kept))[ends]
+
+                filled = pc.not_equal(flat, "")
+                flat, ends = flat.filter(filled), kept_ends(filled.to_numpy(zero_copy_only=False), ends)
+                n_tokens = pa.array(np.diff(ends).astype(np.int32), mask=text.is_null().to_numpy(zero_copy_only=False))
+
+                # Each different word is looked up once.
+                coded = flat.dictionary_encode()
+                words, codes = coded.dictionary, coded.indices.to_numpy(zero_copy_only=False)
+                lowered = pa.array([word.lower() for word in words.to_pylist()], pa.string())
+                stop = pc.is_in(lowered, value_set=lexicon["stop_word"]).to_numpy(zero_copy_only=False)
+                lemma = pc.coalesce(lexicon["lemma"].take(pc.index_in(words, value_set=lexicon["form"])), words)
+                tag = pc.fill_null(lexicon["tag"].take(pc.index_in(lemma, value_set=lexicon["word"])), DEFAULT_TAG)
+                chosen = pc.is_in(tag, value_set=pa.array(SELECTED_TAGS)).to_numpy(zero_copy_only=False)
+
+                def lists(values: pa.Array, codes: np.ndarray, ends: np.ndarray) -> pa.Array:
+                    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values.take(pa.array(codes)))
+
+                kept = ~stop[codes]
+                codes, ends = codes[kept], kept_ends(kept, ends)
+                selected = chosen[codes]
+                columns = {name: part.column(name) for name in part.schema.names[:-1]} | {
+                    "n_tokens": n_tokens,
+                    "lemmas": lists(lemma, codes, ends),
+                    "tags": lists(tag, codes, ends),
+                    "selected": lists(lemma, codes[selected], kept_ends(selected, ends)),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    return run
+
+
+def _joined(docs: DataFrame, lexicons: Lexicons, key: str, text_col: str, max_broadcast_rows: int, keep: list[str]) -> DataFrame:
+    """What ``_looked_up`` gives, by joins of single tokens with lexicons of any size."""
     stops, lemmas, tags = lexicons.join_sides(max_broadcast_rows)
 
     # The token count is taken before exploding, so it is computed once per
@@ -143,14 +199,41 @@ def annotate(
     selected = F.transform(
         F.filter("_items", lambda x: x["tag"].isin(SELECTED_TAGS)), lambda x: x["lemma"]
     )
-    out = grouped.select(
+    return grouped.select(
         key,
         *keep,
         F.col("n_tokens").cast("int").alias("n_tokens"),
         lemmas_col.alias("lemmas"),
         F.transform("_items", lambda x: x["tag"]).alias("tags"),
         selected.alias("selected"),
-    ).withColumn("bigrams", _bigrams(F.col("lemmas")))
+    )
+
+
+def annotate(
+    docs: DataFrame,
+    lexicons: Lexicons,
+    key: str = "complaint_id",
+    text_col: str = "text",
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    keep: list[str] | None = None,
+) -> DataFrame:
+    """Annotate ``docs`` into ``(key, n_tokens, lemmas, bigrams, tags, selected, all_tokens)``.
+
+    ``keep`` lists further columns of ``docs`` carried through unchanged.
+    Documents with no token keep their row, with empty arrays.
+    """
+    keep = keep or []
+    shared = lexicons.dictionaries(max_broadcast_rows)
+    if shared is None:
+        found = _joined(docs, lexicons, key, text_col, max_broadcast_rows, keep)
+    else:
+        ship_by_value()
+        texts = docs.select(key, *keep, F.col(text_col).alias("text"))
+        schema = StructType(texts.schema.fields[:-1]).add("n_tokens", IntegerType())
+        for name in ("lemmas", "tags", "selected"):
+            schema = schema.add(name, ArrayType(StringType()))
+        found = texts.mapInArrow(_looked_up(shared), schema)
+    out = found.withColumn("bigrams", _bigrams(F.col("lemmas")))
     return out.withColumn("all_tokens", merged_tokens(F.col("selected"), F.col("bigrams"))).select(
         key, *keep, "n_tokens", "lemmas", "bigrams", "tags", "selected", "all_tokens"
     )

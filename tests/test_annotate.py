@@ -65,3 +65,20 @@ def test_annotation_does_not_depend_on_partitioning(spark):
     assert len(one) == 200 and one == many
     # A document of stop words only keeps its row.
     assert one["1"] == [""]
+
+
+def test_large_lexicons_are_joined_with_the_same_result(spark):
+    lex = lexicons(
+        spark,
+        stops=["the", "i̇", "ὀδυσσεύς"],
+        lemmas=[("fees", "fee"), ("cards", "credit card")],
+        tags=[("fee", "NN"), ("card", "VBD"), ("credit card", "VB"), ("paid", "VBD")],
+    )
+    texts = ["The fees paid on  cards\tthe\x0bfees", " x", None, "", "\n", "İ ὈΔΥΣΣΕΎΣ paid", "cards cards"]
+    docs = spark.createDataFrame([(i, f"c{i}", t) for i, t in enumerate(texts)], "id int, kind string, text string")
+    # Neither plan may take documents apart if it needn't.
+    whole = annotate(docs, lex, "id", keep=["kind"])
+    joined = annotate(docs, lex, "id", max_broadcast_rows=1, keep=["kind"])
+    assert "Generate" not in whole._jdf.queryExecution().toString() and "Generate" in joined._jdf.queryExecution().toString()
+    assert whole.dtypes == joined.dtypes
+    assert sorted(whole.collect()) == sorted(joined.collect())

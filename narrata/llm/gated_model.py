@@ -15,9 +15,9 @@ import heapq
 
 import numpy as np
 
-HIDDEN = 12
-CLASSES = 12
-MEMBERS = 12
+HIDDEN = 16
+CLASSES = 32
+MEMBERS = 32
 SYMBOLS = CLASSES * MEMBERS
 # Steps of a window, documents side by side at most, and windows for which lanes should last.
 WINDOW, LANES, WINDOWS = 16, 512, 150

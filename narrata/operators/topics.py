@@ -84,7 +84,8 @@ def digamma(x: np.ndarray) -> np.ndarray:
     return np.log(x) - 0.5 / x - square * (1 / 12 - square * (1 / 120 - square * (1 / 252 - square / 240))) - below
 
 
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    return np.vectorize(math.lgamma, otypes=[float])(x)
 
 
 def _document_bounds(alpha: np.ndarray, word_topics):
@@ -104,8 +105,8 @@ def _document_bounds(alpha: np.ndarray, word_topics):
             likelihood = np.full(len(terms), -np.inf)
             for k in range(len(alpha)):
                 likelihood = np.logaddexp(likelihood, topics[document, k] + words[terms, k])
-            bound = (counts * likelihood).sum() + ((alpha - gamma) * topics).sum() + _log_gamma(gamma).sum()
-            bound += len(sizes) * (math.lgamma(alpha.sum()) - _log_gamma(alpha).sum()) - _log_gamma(total).sum()
+            bound = (counts * likelihood).sum() + ((alpha - gamma) * topics).sum() + log_gamma(gamma).sum()
+            bound += len(sizes) * (math.lgamma(alpha.sum()) - log_gamma(alpha).sum()) - log_gamma(total).sum()
             yield pa.RecordBatch.from_arrays([pa.array([bound])], ["bound"])
 
     return run
@@ -135,8 +136,8 @@ def log_likelihood(model: LocalLDAModel, features: DataFrame, features_col: str)
     )
     shared = features.sparkSession.sparkContext.broadcast(words)
     of_documents = documents.mapInArrow(_document_bounds(alpha, shared), "bound double").agg(F.sum("bound")).first()[0]
-    of_topics = ((eta - weights) * words).sum() + _log_gamma(weights).sum() - weights.size * math.lgamma(eta)
-    of_topics += len(alpha) * math.lgamma(eta * len(weights)) - _log_gamma(weights.sum(axis=0)).sum()
+    of_topics = ((eta - weights) * words).sum() + log_gamma(weights).sum() - weights.size * math.lgamma(eta)
+    of_topics += len(alpha) * math.lgamma(eta * len(weights)) - log_gamma(weights.sum(axis=0)).sum()
     return float((of_documents or 0.0) + of_topics)
 
 

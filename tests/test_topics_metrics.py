@@ -46,7 +46,8 @@ def test_log_likelihood_equals_mllib_and_counts_only_own_terms(spark):
     model = tp.fit_lda(feats, tp.LdaSettings(), "tfidf", "complaint_id", 4)
     expected = model.copy({model.featuresCol: "tfidf"}).logLikelihood(feats)
     # Inference starts at random and stops near its end, so two runs differ a little.
-    assert tp.log_likelihood(model, feats, "tfidf") == pytest.approx(expected, rel=1e-4)
+    for part in (feats, feats):  # a session may ask more than once
+        assert tp.log_likelihood(model, part, "tfidf") == pytest.approx(expected, rel=1e-4)
 
 
 def predictions(spark, pairs, model="m"):

@@ -94,3 +94,13 @@ def test_new_code_does_not_restart_a_stream(spark, data_root, monkeypatch):
     assert sorted(stream_jobs.score_request_stream(spark, folder).collect()) == first
     # Nothing was fitted for the later version, as the stream keeps its models.
     assert not ComplaintProject(spark, folder).ws.has("models/bundle")
+
+
+def test_ledger_holds_one_file_a_day(spark, scratch):
+    """A batch over many days, spread over many tasks, doesn't leave a file for each pair of both."""
+    times = "timestamp'2024-01-01' + make_interval(0, 0, 0, int(id % 20)) AS received_at"
+    requests = spark.sql(f"SELECT id AS request_id, {times} FROM range(400)").repartition(16)
+    publish_batch(rs.ledger_entries(requests), f"{scratch}/ledger", 0, ["received_day"])
+    files = [name for _, _, names in os.walk(f"{scratch}/ledger") for name in names if name.endswith(".parquet")]
+    assert len(files) == 20
+    assert spark.read.parquet(f"{scratch}/ledger").select("request_id").distinct().count() == 400

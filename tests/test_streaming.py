@@ -11,7 +11,7 @@ from narrata import workspace
 from narrata.plans import model_jobs, stream_jobs
 from narrata.plans.project import ComplaintProject
 from narrata.streaming import requests as rs
-from narrata.streaming.sinks import publish_batch, read_sink
+from narrata.streaming.sinks import batch_ids, publish_batch, read_sink
 
 
 def test_requests_arriving_out_of_order_across_restarts(spark, data_root, scratch):
@@ -104,3 +104,14 @@ def test_ledger_holds_one_file_a_day(spark, scratch):
     files = [name for _, _, names in os.walk(f"{scratch}/ledger") for name in names if name.endswith(".parquet")]
     assert len(files) == 20
     assert spark.read.parquet(f"{scratch}/ledger").select("request_id").distinct().count() == 400
+
+
+def test_waiting_files_share_a_batch(spark, scratch):
+    day = datetime(2024, 1, 1)
+    rows = [(i, day, day, "web", "made-up text") for i in range(30)]
+    spark.createDataFrame(rows, rs.REQUEST_SCHEMA).repartition(5).write.parquet(f"{scratch}/requests")
+    for bound, batches in ((rs.BATCH_BYTES, 1), (1, 5)):
+        stream = rs.request_stream(spark, f"{scratch}/requests", bound)
+        sink = rs.run_requests(stream, f"{scratch}/{bound}", lambda requests, _: requests)
+        assert len(batch_ids(spark, sink)) == batches
+        assert sorted(r.request_id for r in spark.read.parquet(sink).collect()) == list(range(30))

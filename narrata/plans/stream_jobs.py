@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from narrata.operators import scoring as sc
 from narrata.operators.bundle import Bundle
-from narrata.plans.project import ComplaintProject, project_bundle
+from narrata.plans.project import ComplaintProject, saved_models
 from narrata.sources.records import FLAT_COLUMNS
 from narrata.sources.tables import table_path
 from narrata.streaming import requests as rs
@@ -45,7 +45,7 @@ def _stream_bundle(p: ComplaintProject, model: str) -> Bundle:
     A refit renumbers topics, so results of one stream must come from one fit.
     """
     ws = Workspace.for_stream(p.spark, "request_models", table_path(p.data_dir, "scoring_requests"), model)
-    return ws.artefact("bundle", lambda path: project_bundle(p).save(path), lambda path: Bundle.load(p.spark, path))
+    return ws.artefact("bundle", lambda path: saved_models(p, "logistic_regression").save(path), lambda path: Bundle.load(p.spark, path))
 
 
 def _score_batch(p: ComplaintProject, model: str):

@@ -93,7 +93,8 @@ def test_new_code_does_not_restart_a_stream(spark, data_root, monkeypatch):
     monkeypatch.setattr(workspace, "_CODE_SIGNATURE", "a later version")
     assert sorted(stream_jobs.score_request_stream(spark, folder).collect()) == first
     # Nothing was fitted for the later version, as the stream keeps its models.
-    assert not ComplaintProject(spark, folder).ws.has("models/bundle")
+    later = ComplaintProject(spark, folder).ws
+    assert not later.has("models/bundle") and not later.has("models/logistic_regression")
 
 
 def test_ledger_holds_one_file_a_day(spark, scratch):

@@ -95,6 +95,12 @@ def vector_terms(vectors: DataFrame, vocabulary: DataFrame, keep: list[str]) ->
     )
 
 
+def total_weight(vectors: DataFrame, column: str) -> float:
+    """The sum of all entries of ``column``, read as ``STORED_VECTOR``; 0 without any."""
+    weights = F.aggregate(F.col(f"{column}.values"), F.lit(0.0), lambda total, weight: total + weight)
+    return float(vectors.agg(F.sum(weights)).first()[0] or 0.0)
+
+
 def vectorizer(vocabulary: DataFrame, tokens: str = "all_tokens") -> PipelineModel:
     """A fitted ``PipelineModel`` that maps token arrays to ``tf`` and ``tfidf`` vectors.
 

@@ -144,8 +144,7 @@ def log_likelihood(model: LocalLDAModel, features: DataFrame, features_col: str)
 def lda_quality(model: LocalLDAModel, features: DataFrame, features_col: str, total_weight: float) -> dict:
     """Variational bound on the log-likelihood and the log-perplexity it implies.
 
-    ``total_weight`` is the sum of all feature values, taken from the long
-    TF-IDF table so no corpus-wide vector is ever densified.
+    ``total_weight`` is the sum of all feature values.
     """
     ll = log_likelihood(model, features, features_col)
     return {

@@ -122,10 +122,7 @@ class ComplaintProject:
         """``(complaint_id, category, term_id, term, tf, tfidf)``, taken from the written vectors."""
 
         def build() -> DataFrame:
-            self.features()
-            stored = f"{KEY} string, category string, tf {fx.STORED_VECTOR}, tfidf {fx.STORED_VECTOR}"
-            vectors = self.spark.read.schema(stored).parquet(self.ws.path("features"))
-            return fx.vector_terms(vectors, self.vocabulary(), [KEY, "category"])
+            return fx.vector_terms(self.stored_vectors(), self.vocabulary(), [KEY, "category"])
 
         return self.ws.table("tfidf", build)
 
@@ -144,11 +141,15 @@ class ComplaintProject:
             lambda: self.vectorizer.transform(self.annotated().select(KEY, "category", "all_tokens")).drop("all_tokens"),
         )
 
+    def stored_vectors(self) -> DataFrame:
+        """The rows of ``features``, with the entries of each vector as plain arrays."""
+        self.features()
+        stored = f"{KEY} string, category string, tf {fx.STORED_VECTOR}, tfidf {fx.STORED_VECTOR}"
+        return self.spark.read.schema(stored).parquet(self.ws.path("features"))
+
     @cached_property
     def total_tfidf(self) -> float:
-        return float(
-            self.ws.json("tfidf_total", lambda: {"w": self.tfidf().agg(F.sum("tfidf")).first()[0] or 0.0})["w"]
-        )
+        return self.ws.json("tfidf_total", lambda: {"w": fx.total_weight(self.stored_vectors(), "tfidf")})["w"]
 
     # Topics ----------------------------------------------------------------
 
@@ -172,9 +173,7 @@ class ComplaintProject:
 
         def build() -> dict:
             model = self.lda_model(features_col, it)
-            total = self.total_tfidf if features_col == "tfidf" else float(
-                self.tfidf().agg(F.sum("tf")).first()[0] or 0.0
-            )
+            total = self.total_tfidf if features_col == "tfidf" else fx.total_weight(self.stored_vectors(), features_col)
             q = tp.lda_quality(model, self.features(), features_col, total)
             return {"k": s.k, "max_iter": it, "seed": s.seed, "features": features_col, **q}
 

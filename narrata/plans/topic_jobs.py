@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from narrata.functions.hashing import split_side
+from narrata.operators import features as fx
 from narrata.operators import profiling as pf
 from narrata.operators import topics as tp
 from narrata.operators.scoring import UNDEFINED_LABEL
@@ -81,10 +82,7 @@ def held_out_lda_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def build() -> dict:
         sides = {r["side"]: r["n"] for r in feats.groupBy("side").agg(F.count(F.lit(1)).alias("n")).collect()}
-        test_weight = (
-            p.tfidf().withColumn("side", split_side(F.col(KEY))).where("side = 'test'").agg(F.sum("tfidf")).first()[0]
-            or 0.0
-        )
+        test_weight = fx.total_weight(p.stored_vectors().where(split_side(F.col(KEY)) == "test"), "tfidf")
         q = tp.lda_quality(model, feats.where("side = 'test'"), "tfidf", test_weight)
         return {"train_docs": sides.get("train", 0), "test_docs": sides.get("test", 0), **q}
 

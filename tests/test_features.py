@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from narrata.operators import features as fx
 from narrata.operators.sizing import ordered_index
+from narrata.plans.project import ComplaintProject
 
 
 def corpus(spark, docs):
@@ -65,3 +67,13 @@ def test_ordered_index_matches_a_plain_sort(spark):
     expected = sorted(((r["v"], r["id"]) for r in df.collect()), key=lambda t: (-t[0], t[1]))
     assert got == expected
     assert sorted(r["pos"] for r in ranked.collect()) == list(range(5000))
+
+
+def test_perplexity_needs_no_row_for_each_term(spark, data_root, scratch):
+    """The total weight comes from the vectors, so the far larger table of documents and terms isn't written."""
+    project = ComplaintProject(spark, f"{data_root}/sf0.001", workspace_root=scratch)
+    total, counted = project.total_tfidf, fx.total_weight(project.stored_vectors(), "tf")
+    assert not project.ws.has("tfidf")
+    sums = project.tfidf().selectExpr("sum(tfidf)", "sum(tf)").first()
+    assert (total, counted) == (pytest.approx(sums[0]), sums[1]) and total > 0
+    assert fx.total_weight(project.stored_vectors().where("false"), "tfidf") == 0

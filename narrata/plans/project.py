@@ -29,6 +29,7 @@ from narrata.operators.annotate import Lexicons, annotate
 from narrata.operators.bundle import Bundle
 from narrata.operators.corpus import build_corpus
 from narrata.operators.sizing import spread_small_input
+from narrata.operators.trees import save_decision_tree
 from narrata.sources.records import flatten_records
 from narrata.sources.tables import find_table, read_table
 from narrata.workspace import Workspace
@@ -203,9 +204,14 @@ class ComplaintProject:
         try:
             for name in missing:
                 estimator = clf.estimators()[name]
-                self.ws.artefact(
-                    f"models/{name}", lambda path, e=estimator: e.fit(laid_out).write().save(path), MODEL_CLASSES[name].load
-                )
+
+                def build(path: str) -> None:
+                    if name == "decision_tree":
+                        save_decision_tree(estimator, laid_out, path, self.fit_partitions)
+                    else:
+                        estimator.fit(laid_out).write().save(path)
+
+                self.ws.artefact(f"models/{name}", build, MODEL_CLASSES[name].load)
         finally:
             laid_out.unpersist()
 

@@ -105,7 +105,7 @@ def split_tokens(text: Column) -> Column:
     return F.filter(F.split(text, f"{ASCII_SPACE}+"), lambda t: t != F.lit(""))
 
 
-def _bigrams(lemmas: Column) -> Column:
+def neighbour_pairs(lemmas: Column) -> Column:
     n = F.size(lemmas)
     pairs = F.zip_with(
         F.slice(lemmas, 1, n - 1), F.slice(lemmas, 2, n - 1), lambda a, b: F.concat(a, F.lit(" "), b)
@@ -123,6 +123,30 @@ def merged_tokens(selected: Column, bigrams: Column) -> Column:
     return F.split(joined, " ", -1)
 
 
+def _merged(lemma: pa.Array, codes: np.ndarray, ends: np.ndarray, selected: np.ndarray) -> pa.Array:
+    """What ``merged_tokens`` gives, for documents whose lemmas are ``codes`` of ``lemma`` up to ``ends``."""
+    sizes = np.diff(ends)
+    chosen = np.append(0, np.cumsum(selected))[ends]
+    # In pairs, every lemma but a document's first and last stands twice. Without a pair, one empty word stands there.
+    times = np.full(len(codes), 2)
+    times[ends[:-1][sizes > 0]] -= 1
+    times[ends[1:][sizes > 0] - 1] -= 1
+    paired = np.where(sizes > 1, 2 * (sizes - 1), 1)
+    starts = np.append(0, np.cumsum(np.diff(chosen) + paired))
+    pairs = starts[:-1] + np.diff(chosen)
+    merged = np.full(starts[-1], len(lemma))
+    merged[np.arange(chosen[-1]) + np.repeat(starts[:-1] - chosen[:-1], np.diff(chosen))] = codes[selected]
+    in_pairs = np.where(sizes > 1, paired, 0)
+    before = np.append(0, np.cumsum(in_pairs))
+    merged[np.arange(before[-1]) + np.repeat(pairs - before[:-1], in_pairs)] = np.repeat(codes, times)
+    # Lemmas of several words come apart.
+    words = pc.split_pattern(pa.concat_arrays([lemma, pa.array([""])]), " ")
+    lengths = pc.list_value_length(words).to_numpy()
+    starts = np.append(0, np.cumsum(lengths[merged]))[starts]
+    tokens = words.flatten().take(pa.array(merged)) if lengths.max() == 1 else words.take(pa.array(merged)).flatten()
+    return pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), tokens)
+
+
 def _looked_up(lexicons: Broadcast):
     """Turns batches with a last column ``text`` into the same rows with their tokens looked up instead."""
 
@@ -163,6 +187,7 @@ def _looked_up(lexicons: Broadcast):
                     "lemmas": lists(lemma, codes, ends),
                     "tags": lists(tag, codes, ends),
                     "selected": lists(lemma, codes[selected], kept_ends(selected, ends)),
+                    "all_tokens": _merged(lemma, codes, ends, selected),
                 }
                 yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
@@ -206,7 +231,7 @@ def _joined(docs: DataFrame, lexicons: Lexicons, key: str, text_col: str, max_br
         lemmas_col.alias("lemmas"),
         F.transform("_items", lambda x: x["tag"]).alias("tags"),
         selected.alias("selected"),
-    )
+    ).withColumn("all_tokens", merged_tokens(F.col("selected"), neighbour_pairs(F.col("lemmas"))))
 
 
 def annotate(
@@ -230,11 +255,10 @@ def annotate(
         ship_by_value()
         texts = docs.select(key, *keep, F.col(text_col).alias("text"))
         schema = StructType(texts.schema.fields[:-1]).add("n_tokens", IntegerType())
-        for name in ("lemmas", "tags", "selected"):
+        for name in ("lemmas", "tags", "selected", "all_tokens"):
             schema = schema.add(name, ArrayType(StringType()))
         found = texts.mapInArrow(_looked_up(shared), schema)
-    out = found.withColumn("bigrams", _bigrams(F.col("lemmas")))
-    return out.withColumn("all_tokens", merged_tokens(F.col("selected"), F.col("bigrams"))).select(
+    return found.withColumn("bigrams", neighbour_pairs(F.col("lemmas"))).select(
         key, *keep, "n_tokens", "lemmas", "bigrams", "tags", "selected", "all_tokens"
     )
 

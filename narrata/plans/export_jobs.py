@@ -166,7 +166,8 @@ def prepare_narratives(records: DataFrame, lexicons: Lexicons, ws: Workspace, th
         if before is None:
             return narratives.select(*same, prepare_text(F.col("raw")).alias("text"))
         earlier = ws.spark.read.parquet(ws.path(f"corpus/through={before}"))
-        text = F.when(F.col("text").isNull(), prepare_text(F.col("raw"))).otherwise(F.col("text"))
+        # Texts that are already there pass through the cleaning as nulls.
+        text = F.coalesce("text", prepare_text(F.when(F.col("text").isNull(), F.col("raw"))))
         return narratives.join(earlier, same, "left").select(*same, text.alias("text"))
 
     def tokens() -> DataFrame:

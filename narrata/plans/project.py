@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from narrata.operators import classify as clf
 from narrata.operators import features as fx
 from narrata.operators import topics as tp
-from narrata.operators.annotate import Lexicons, annotate
+from narrata.operators.annotate import Lexicons, annotate, neighbour_pairs
 from narrata.operators.bundle import Bundle
 from narrata.operators.corpus import build_corpus
 from narrata.operators.sizing import spread_small_input
@@ -109,10 +109,12 @@ class ComplaintProject:
     def annotated(self) -> DataFrame:
         # The written texts are partitioned by complaint id before they are split,
         # so regrouping the far larger table of tokens adds no shuffle.
-        return self.ws.table(
-            "annotated",
-            lambda: annotate(self.corpus().repartition(KEY), self.lexicons, key=KEY, keep=["category"]),
-        )
+        def build() -> DataFrame:
+            return annotate(self.corpus().repartition(KEY), self.lexicons, key=KEY, keep=["category"]).drop("bigrams")
+
+        # Bigrams repeat the lemmas, so they are made where they are read.
+        written = self.ws.table("annotated", build).withColumn("bigrams", neighbour_pairs(F.col("lemmas")))
+        return written.select(KEY, "category", "n_tokens", "lemmas", "bigrams", "tags", "selected", "all_tokens")
 
     # Features --------------------------------------------------------------
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +67,19 @@ def test_unicode_equals_ascii_on_ascii_text(spark):
     assert all(r["a"] == r["u"] for r in rows)
 
 
+def test_whole_batches_are_cleaned_as_by_patterns(spark):
+    # Made-up junk of brackets, masks, digits, white space and characters that Unicode treats in special ways.
+    parts = ["x", "xxxx", "xxxxx", "X", "a", "_", "23", " ", "  ", "\t", "\n", "\r", "\x0b", "[", "]", "\u0085", "\u2028"]
+    parts += ["\u2029", "é", "İ", "\u212a", "😀", ".", "/", "\0", "\xa0", "Σ"]
+    chosen = random.Random(1)
+    texts = ["".join(chosen.choices(parts, k=chosen.randrange(40))) for _ in range(5_000)] + [None, ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    prepared = tx.prepare_text(F.col("t"))
+    both = df.select("t", prepared.alias("m"), tx.strip_masks(tx.clean_text(F.col("t"))).alias("p"))
+    assert "regexp_replace" not in df.select(prepared)._jdf.queryExecution().toString()
+    assert both.where("NOT m <=> p").collect() == [] and both.count() == len(texts)
+
+
 def test_blank_and_visible_filters(spark):
     values = [None, "", "   ", "\t", " a ", "　"]
     df = spark.createDataFrame([(v,) for v in values], "t string")

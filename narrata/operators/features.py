@@ -13,6 +13,11 @@ vocabulary, not refitted) and ``ElementwiseProduct`` with the IDF vector.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
 from pyspark.ml.linalg import Vectors
@@ -20,8 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from narrata.operators.sizing import ordered_index
+from narrata.operators.tasks import ship_by_value
 
 MAX_TERMS = 262_144
+# Documents whose terms a task counts at a time.
+SLICE_ROWS = 1_000
 # How a vector column is stored in Parquet; read with this type, its entries are plain arrays.
 STORED_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
 
@@ -35,15 +43,27 @@ def doc_term_counts(annotated: DataFrame, key: str = "complaint_id", tokens: str
     )
 
 
+def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts the terms of some documents at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            tokens = batch.column(0).slice(start, SLICE_ROWS)
+            sizes = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
+            coded = tokens.flatten().dictionary_encode("encode")
+            codes, n_terms = coded.indices.to_numpy(), len(coded.dictionary)
+            # Each term once for each document that holds it.
+            held = np.unique(np.repeat(np.arange(len(sizes)), sizes) * n_terms + codes)
+            counts = [np.bincount(c, minlength=n_terms) for c in (codes, held % max(n_terms, 1))]
+            yield pa.RecordBatch.from_arrays(
+                [coded.dictionary.cast(pa.string()), *map(pa.array, counts)], ["term", "term_count", "doc_freq"]
+            )
+
+
 def term_statistics(docs: DataFrame, tokens: str = "all_tokens") -> DataFrame:
     """``(term, term_count, doc_freq)`` over rows that each hold a document's tokens."""
-    records = F.concat(
-        F.transform(tokens, lambda t: F.struct(t.alias("term"), F.lit(1).alias("n"), F.lit(0).alias("docs"))),
-        F.transform(F.array_distinct(tokens), lambda t: F.struct(t.alias("term"), F.lit(0).alias("n"), F.lit(1).alias("docs"))),
-    )
-    return docs.select(F.inline(records)).groupBy("term").agg(
-        F.sum("n").alias("term_count"), F.sum("docs").alias("doc_freq")
-    )
+    ship_by_value()
+    counted = docs.select(tokens).mapInArrow(_count_terms, "term string, term_count long, doc_freq long")
+    return counted.groupBy("term").agg(F.sum("term_count").alias("term_count"), F.sum("doc_freq").alias("doc_freq"))
 
 
 def fit_vocabulary(
